@@ -82,19 +82,20 @@ def read_replay_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     )
 
 
-def write_replay_files(records: DataFrame, path: str, records_per_file: int) -> None:
+def write_replay_files(records: DataFrame, path: str, records_per_file: int, mode: str = "errorifexists") -> None:
     """Stage a topic mirror as replay files of at most ``records_per_file`` records.
 
     Copies of a record are removed first, so the stream over the files sees each
     (partition, offset) once without keeping per-record state. Files are written in
-    (partition, offset) order.
+    (partition, offset) order. With ``mode="append"`` later records join an
+    existing replay folder, as new arrivals for a running or restarted stream.
     """
     (
         distinct_records(records)
         .repartitionByRange("partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.option("maxRecordsPerFile", int(records_per_file))
-        .mode("errorifexists")
+        .mode(mode)
         .parquet(path)
     )
 
