@@ -32,7 +32,7 @@ from txnflow.streaming.sinks import (
 
 # Replay shape: files of at most this many records, and this many files per
 # micro-batch; together they cap the records of one micro-batch.
-RECORDS_PER_FILE = 2000
+RECORDS_PER_FILE = 10000
 FILES_PER_BATCH = 1
 
 
@@ -206,7 +206,17 @@ def read_summary_topic(spark: SparkSession, path: str) -> DataFrame:
     return last_emitted(published, SUMMARY_KEY).select(*SUMMARY_KEY, *MEASURES)
 
 
-CSV_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"'}
+# Header-less RFC 4180 CSV; spaces kept; null written as an empty field, empty
+# text as a quoted empty field.
+CSV_OPTIONS = {
+    "header": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# On read, a quoted empty field becomes this marker and then empty text again, so
+# it stays apart from null (an unquoted empty field).
+_EMPTY_MARK = "\u0001"
 
 
 def export_summary_csv(
@@ -221,5 +231,23 @@ def export_summary_csv(
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder written by the CSV export with the summary schema."""
-    return spark.read.schema(SUMMARY_TYPE).options(**CSV_OPTIONS).csv(path)
+    """Read a folder written by the CSV export with the summary schema.
+
+    Values with commas, quotes or line breaks come back whole; null and empty
+    text come back apart.
+    """
+    raw = (
+        spark.read.schema(SUMMARY_TYPE)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(path)
+    )
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in SUMMARY_TYPE.fields
+        ]
+    )

@@ -25,11 +25,13 @@ def read_topic_mirror(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record (partition, offset).
 
-    Rows repeating a (partition, offset) are copies of one record, so keeping any
-    of them is exact. The shuffle is keyed by (partition, offset), which spreads
-    evenly whatever the skew of accounts or ids.
+    Rows repeating a (partition, offset) are whole copies of one record, so a
+    distinct over the record's columns keeps exactly one. Unlike keeping the first
+    row per key, a distinct needs no aggregate buffer for the payload, so it runs
+    as a hash aggregate with map-side dedup. Its shuffle hashes the whole record,
+    which spreads evenly whatever the skew of accounts or ids.
     """
-    return records.dropDuplicates(["partition", "offset"])
+    return records.distinct()
 
 
 def kafka_options(
