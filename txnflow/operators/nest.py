@@ -21,13 +21,13 @@ def nest_transactions(headers: DataFrame, items: DataFrame, keep_account_number:
     """One message per header, its items ordered by (line_no, item_id).
 
     Items join headers on transaction id ignoring letter case; repeated item rows
-    count once and items matching no header are dropped. A header without items
+    (whole copies) count once and items matching no header are dropped. A header without items
     gets an empty list. The shipping block is null when all five of its fields are.
     With ``keep_account_number``, the numeric account number is kept as
     ``_account_number`` for encoding it as a JSON number.
     """
     per_txn = (
-        items.dropDuplicates(["item_id"])
+        items.distinct()
         .groupBy(F.lower("transaction_id").alias("_tid"))
         .agg(
             F.array_sort(

@@ -97,9 +97,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
     Redelivered copies of a message collapse to one; a re-send that differs in any
     field (a new amount, an upper-cased id) stays separate. Record columns of the
-    survivor are those of any one copy.
+    survivor are those of its earliest copy.
     """
-    return messages.dropDuplicates(MESSAGE_FIELDS)
+    from txnflow.operators.totals import keep_one_per_key
+
+    return keep_one_per_key(messages, MESSAGE_FIELDS)
 
 
 def transaction_summary_dedup(messages: DataFrame) -> DataFrame:

@@ -14,13 +14,30 @@ from txnflow.functions import utc_date
 from txnflow.schema import DEDUP_KEY, TOTAL
 
 
+def keep_one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One whole row per distinct ``keys`` (nulls equal): the least by its other columns.
+
+    Written as an aggregate of ``min(struct(...))`` so the survivor is one input
+    row, deterministic, and the map side already keeps one row per key.
+    """
+    others = [c for c in rows.columns if c not in keys]
+    if not others:
+        return rows.select(*keys).distinct()
+    return (
+        rows.groupBy(*keys)
+        .agg(F.min(F.struct(*others)).alias("_kept"))
+        .select(*keys, *[F.col("_kept").getField(c).alias(c) for c in others])
+        .select(*rows.columns)
+    )
+
+
 def dedup_transactions(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep one whole summary row per (merchant_name, transaction_date, amount, transaction_id).
 
-    Nulls compare equal. Which row survives among rows sharing the key is not
-    fixed; every column comes from that one row.
+    Nulls compare equal. Among rows sharing the key, the least by the remaining
+    columns survives; every column comes from that one row.
     """
-    return summary.dropDuplicates(keys or DEDUP_KEY)
+    return keep_one_per_key(summary, keys or DEDUP_KEY)
 
 
 def group_totals(rows: DataFrame, key: str = "merchant_category") -> DataFrame:
