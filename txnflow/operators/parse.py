@@ -144,15 +144,19 @@ def explode_items(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     """One row per item, with its 0-based position ``item_pos``.
 
     Messages whose list is null or empty give no rows; a null element gives one row
-    of null item fields. Header columns named in ``keep`` are carried along.
+    of null item fields. Columns come as partition, offset, item_pos, the other
+    columns named in ``keep``, then the four item fields.
     """
     keep = ["partition", "offset"] if keep is None else keep
+    position = [c for c in ("partition", "offset") if c in keep]
+    rest = [c for c in keep if c not in position]
     return messages.select(
         *keep,
         F.posexplode("transaction_items").alias("item_pos", "_item"),
     ).select(
-        *keep,
+        *position,
         F.col("item_pos").cast("int").alias("item_pos"),
+        *rest,
         *[F.col("_item").getField(n).alias(n) for n in ("item_id", "product_name", "quantity", "unit_price")],
     )
 

@@ -166,3 +166,15 @@ def offset_gap_report(records: DataFrame) -> DataFrame:
         )
         .withColumn("missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("records"))
     )
+
+
+# SQL (DuckDB dialect) stating the expected result of the offset gap report.
+OFFSET_GAP_SQL = """
+SELECT "partition",
+       COUNT(DISTINCT "offset") AS records,
+       MIN("offset") AS min_offset,
+       MAX("offset") AS max_offset,
+       MAX("offset") - MIN("offset") + 1 - COUNT(DISTINCT "offset") AS missing
+FROM txn_topic
+GROUP BY "partition"
+"""
