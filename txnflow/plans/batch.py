@@ -215,4 +215,61 @@ def stream_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_records(topic_records(spark, tables_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "op")]
+
+# ---------------------------------------------------------------- persisted jobs
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str, path: str) -> int:
+    """Write the records the summary drops or the table cannot store, with their reason.
+
+    Overwrites ``path``, so a rerun leaves the same quarantine. Returns the row count
+    read back from what was written.
+    """
+    validate_messages(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
+
+
+def write_serving_rejects(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write the summary rows whose id the serving table cannot store, with a reason."""
+    op.serving_rejects(transaction_summary(spark, tables_dir)).write.mode("overwrite").parquet(path)
+
+
+def write_merged_serving_table(spark: SparkSession, tables_dir: str, table_root: str, quarantine: str) -> int:
+    """Merge the whole topic into the serving table and publish it as a new snapshot.
+
+    The snapshot becomes visible to ``KeyedTable.read`` only once fully written.
+    Rerunning writes an equal snapshot. Returns the new snapshot's version.
+    """
+    from txnflow.sources.serving import KeyedTable
+
+    write_serving_rejects(spark, tables_dir, quarantine)
+    return KeyedTable(spark, table_root).replace(merge_into_serving_table(spark, tables_dir))
+
+
+def write_rebuilt_serving_table(spark: SparkSession, tables_dir: str, table_root: str, quarantine: str) -> int:
+    """Replace the serving table's contents with a rebuild from the topic alone, in one visible step."""
+    from txnflow.sources.serving import KeyedTable
+
+    write_serving_rejects(spark, tables_dir, quarantine)
+    return KeyedTable(spark, table_root).replace(rebuild_serving_table(spark, tables_dir))
+
+
+def publish_pending_messages(
+    spark: SparkSession,
+    tables_dir: str,
+    path: str | None = None,
+    kafka: dict[str, str] | None = None,
+    topic: str | None = None,
+) -> None:
+    """Publish every pending transaction as one keyed JSON message.
+
+    With Kafka options the records go to ``topic`` through Spark's Kafka batch
+    writer, which fails the job when a send fails; otherwise they are written as
+    JSON lines (key, value, timestamp) under ``path``.
+    """
+    out = produce_transaction_messages(spark, tables_dir)
+    if kafka is not None:
+        opts = {k: v for k, v in kafka.items() if k.startswith("kafka.")}
+        out.select("key", "value", "timestamp").write.format("kafka").options(**opts).option("topic", topic).save()
+    else:
+        out.write.mode("overwrite").json(path)

@@ -193,8 +193,7 @@ def publish_summary_topic(
     """Publish the changing transaction summary as JSON; read it back as the latest version per header."""
     work, records = _replayed(spark, tables_dir, "publish_summary_topic", records_per_file, files_per_batch)
     topic = f"{work}/topic"
-    summary = sq.transaction_summary(records).select(*SUMMARY_KEY, *MEASURES)
-    wait(start(summary, f"{work}/checkpoint", "update", None, sink=JsonTopicSink(path=topic)))
+    wait(start_publish_summary_job(records, JsonTopicSink(path=topic), f"{work}/checkpoint", trigger=None))
     return read_summary_topic(spark, topic)
 
 
@@ -225,8 +224,7 @@ def export_summary_csv(
     """Append per-message summaries to header-less CSV files; read the folder back."""
     work, records = _replayed(spark, tables_dir, "export_summary_csv", records_per_file, files_per_batch)
     out = f"{work}/csv"
-    summaries = sq.message_summary(records).select(*SUMMARY_KEY, *MEASURES)
-    wait(start(summaries, f"{work}/checkpoint", "append", None, fmt="csv", path=out, options=CSV_OPTIONS))
+    wait(start_export_csv_job(records, out, f"{work}/checkpoint", trigger=None))
     return read_summary_csv(spark, out)
 
 
@@ -251,3 +249,23 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
             for f in SUMMARY_TYPE.fields
         ]
     )
+
+
+def start_publish_summary_job(
+    records: DataFrame, sink: JsonTopicSink, checkpoint: str, trigger: str | None = "15 seconds"
+) -> StreamingQuery:
+    """Publish the changing transaction summary as keyless JSON, update mode, with its own checkpoint."""
+    summary = sq.transaction_summary(records).select(*SUMMARY_KEY, *MEASURES)
+    return start(summary, checkpoint, "update", trigger, sink=sink)
+
+
+def start_export_csv_job(
+    records: DataFrame, path: str, checkpoint: str, trigger: str | None = "15 seconds"
+) -> StreamingQuery:
+    """Append per-message summaries to header-less CSV files, with their own checkpoint.
+
+    The file sink commits each batch's files in its metadata log, so a restart never
+    duplicates rows; read the folder with ``read_summary_csv``.
+    """
+    summaries = sq.message_summary(records).select(*SUMMARY_KEY, *MEASURES)
+    return start(summaries, checkpoint, "append", trigger, fmt="csv", path=path, options=CSV_OPTIONS)
