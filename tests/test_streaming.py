@@ -13,33 +13,33 @@ def same(a, b):
 
 
 def test_stream_summary_equals_batch_with_small_batches(spark, small):
-    s = streams.stream_transaction_summary(spark, small, records_per_file=150)
+    s = streams.stream_transaction_summary(spark, small, records_per_batch=150)
     assert same(s, batch.transaction_summary(spark, small).select(*SUMMARY_KEY, *MEASURES))
-    a = streams.stream_account_summary(spark, small, records_per_file=150)
+    a = streams.stream_account_summary(spark, small, records_per_batch=150)
     assert same(a, batch.account_summary(spark, small))
 
 
 def test_stream_serving_table_equals_batch_merge(spark, small):
-    s = streams.consume_to_serving_table(spark, small, records_per_file=200)
+    s = streams.consume_to_serving_table(spark, small, records_per_batch=200)
     assert same(s, batch.merge_into_serving_table(spark, small))
 
 
 def test_stream_message_summary_and_dedup(spark, small):
-    assert same(streams.stream_message_summary(spark, small, records_per_file=300), batch.message_summary(spark, small))
-    d = streams.stream_dedup(spark, small, records_per_file=300)
+    assert same(streams.stream_message_summary(spark, small, records_per_batch=300), batch.message_summary(spark, small))
+    d = streams.stream_dedup(spark, small, records_per_batch=300)
     keys = ["merchant_name", "transaction_date", "amount", "transaction_id"]
     assert same(d.select(*keys), batch.dedup_transactions(spark, small).select(*keys))
 
 
 def test_stream_totals_equal_batch(spark, small):
-    assert same(streams.stream_category_totals(spark, small, records_per_file=300), batch.category_totals(spark, small))
-    assert same(streams.stream_merchant_totals(spark, small, records_per_file=300), batch.merchant_totals(spark, small))
+    assert same(streams.stream_category_totals(spark, small, records_per_batch=300), batch.category_totals(spark, small))
+    assert same(streams.stream_merchant_totals(spark, small, records_per_batch=300), batch.merchant_totals(spark, small))
 
 
 def test_published_summary_and_csv_round_trip(spark, small):
-    pub = streams.publish_summary_topic(spark, small, records_per_file=300)
+    pub = streams.publish_summary_topic(spark, small, records_per_batch=300)
     assert same(pub, batch.transaction_summary(spark, small))
-    csv = streams.export_summary_csv(spark, small, records_per_file=300)
+    csv = streams.export_summary_csv(spark, small, records_per_batch=300)
     assert same(csv, batch.message_summary(spark, small).drop("partition", "offset"))
 
 

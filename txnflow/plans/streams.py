@@ -30,121 +30,131 @@ from txnflow.streaming.sinks import (
     wait,
 )
 
-# Replay shape: files of at most this many records, and this many files per
-# micro-batch; together they cap the records of one micro-batch.
-RECORDS_PER_FILE = 10000
-FILES_PER_BATCH = 1
+# Cap on the records of one micro-batch when replaying the mirror; it changes the
+# number of batches, never the final result.
+RECORDS_PER_BATCH = 20000
 
 
-def stage_replay(spark: SparkSession, tables_dir: str, work: str, records_per_file: int = RECORDS_PER_FILE) -> str:
+def replay_shape(spark: SparkSession, records_per_batch: int) -> tuple[int, int]:
+    """(records per file, files per batch) for a per-batch cap.
+
+    A batch reads one file per core, so parsing runs in parallel within a batch;
+    the files are sized so that a batch holds at most ``records_per_batch`` records.
+    """
+    files = max(1, spark.sparkContext.defaultParallelism)
+    return max(1, -(-int(records_per_batch) // files)), files
+
+
+def stage_replay(spark: SparkSession, tables_dir: str, work: str, records_per_file: int) -> str:
     """Write the topic mirror as replay files under ``work``; returns their folder."""
     path = f"{work}/replay"
     write_replay_files(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")), path, records_per_file)
     return path
 
 
-def _replayed(spark: SparkSession, tables_dir: str, name: str, records_per_file: int, files_per_batch: int):
+def _replayed(spark: SparkSession, tables_dir: str, name: str, records_per_batch: int):
     work = job_folder(spark, name)
-    replay = stage_replay(spark, tables_dir, work, records_per_file)
+    per_file, files_per_batch = replay_shape(spark, records_per_batch)
+    replay = stage_replay(spark, tables_dir, work, per_file)
     return work, read_replay_stream(spark, replay, files_per_batch)
 
 
 def stream_ingest(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Every topic record once, as decoded text, through an append-mode file sink."""
-    work, records = _replayed(spark, tables_dir, "stream_ingest", records_per_file, files_per_batch)
+    work, records = _replayed(spark, tables_dir, "stream_ingest", records_per_batch)
     out = f"{work}/out"
     wait(start(sq.ingest(records), f"{work}/checkpoint", "append", None, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
-def _changelog_job(spark, tables_dir, name, build, keys, records_per_file, files_per_batch) -> DataFrame:
-    work, records = _replayed(spark, tables_dir, name, records_per_file, files_per_batch)
+def _changelog_job(spark, tables_dir, name, build, keys, records_per_batch) -> DataFrame:
+    work, records = _replayed(spark, tables_dir, name, records_per_batch)
     out = f"{work}/changelog"
     wait(start(build(records), f"{work}/checkpoint", "update", None, sink=ChangelogSink(out)))
     return last_emitted(spark.read.parquet(out), keys)
 
 
 def stream_transaction_summary(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Incremental transaction summary in update mode; the last emitted row per header group."""
     out = _changelog_job(
         spark, tables_dir, "stream_transaction_summary", sq.transaction_summary, SUMMARY_KEY,
-        records_per_file, files_per_batch,
+        records_per_batch,
     )
     return out.select(*SUMMARY_KEY, *MEASURES)
 
 
 def stream_account_summary(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Incremental per-account summary in update mode; the last emitted row per account."""
     out = _changelog_job(
         spark, tables_dir, "stream_account_summary", sq.account_summary, ["account_number"],
-        records_per_file, files_per_batch,
+        records_per_batch,
     )
     return out.select("account_number", *MEASURES)
 
 
 def stream_category_totals(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Category totals over the deduplicated stream; the last emitted row per category."""
     out = _changelog_job(
         spark, tables_dir, "stream_category_totals", lambda r: sq.group_totals(r, "merchant_category"),
-        ["merchant_category"], records_per_file, files_per_batch,
+        ["merchant_category"], records_per_batch,
     )
     return out.select("merchant_category", "total_amount", "transaction_count")
 
 
 def stream_merchant_totals(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Merchant totals over the deduplicated stream; the last emitted row per merchant."""
     out = _changelog_job(
         spark, tables_dir, "stream_merchant_totals", lambda r: sq.group_totals(r, "merchant_name"),
-        ["merchant_name"], records_per_file, files_per_batch,
+        ["merchant_name"], records_per_batch,
     )
     return out.select("merchant_name", "total_amount", "transaction_count")
 
 
-def _append_job(spark, tables_dir, name, stream, records_per_file, files_per_batch) -> DataFrame:
-    work, records = _replayed(spark, tables_dir, name, records_per_file, files_per_batch)
+def _append_job(spark, tables_dir, name, stream, records_per_batch) -> DataFrame:
+    work, records = _replayed(spark, tables_dir, name, records_per_batch)
     out = f"{work}/out"
     wait(start(stream(records), f"{work}/checkpoint", "append", None, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
 def stream_message_summary(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Stateless per-message summaries, each emitted once in append mode."""
-    return _append_job(spark, tables_dir, "stream_message_summary", sq.message_summary, records_per_file, files_per_batch)
+    return _append_job(spark, tables_dir, "stream_message_summary", sq.message_summary, records_per_batch)
 
 
 def stream_dedup(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """First message per (merchant, date, amount, id), with unbounded dedup state."""
-    out = _append_job(spark, tables_dir, "stream_dedup", sq.dedup, records_per_file, files_per_batch)
+    out = _append_job(spark, tables_dir, "stream_dedup", sq.dedup, records_per_batch)
     return out.select("merchant_name", "transaction_date", "amount", "transaction_id", "partition", "offset")
 
 
 def stream_late_data(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Message summaries that a one-day event-time watermark on transaction date lets through."""
-    return _append_job(spark, tables_dir, "stream_late_data", sq.late_data, records_per_file, files_per_batch)
+    return _append_job(spark, tables_dir, "stream_late_data", sq.late_data, records_per_batch)
 
 
 def stream_daily_account_stats(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Daily per-account stats over deduplicated messages, windows emitted as the watermark closes them."""
     return _append_job(
-        spark, tables_dir, "stream_daily_account_stats", sq.daily_account_stats, records_per_file, files_per_batch
+        spark, tables_dir, "stream_daily_account_stats", sq.daily_account_stats, records_per_batch
     )
 
 
@@ -174,10 +184,10 @@ def start_consume_job(
 
 
 def consume_to_serving_table(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Run the live job over the whole topic, starting from the current serving table."""
-    work, records = _replayed(spark, tables_dir, "consume_to_serving_table", records_per_file, files_per_batch)
+    work, records = _replayed(spark, tables_dir, "consume_to_serving_table", records_per_batch)
     table = KeyedTable(spark, f"{work}/serving")
     table.replace(serving_table(spark, tables_dir))
     wait(start_consume_job(records, table, f"{work}/quarantine", f"{work}/checkpoint", trigger=None))
@@ -188,10 +198,10 @@ def consume_to_serving_table(
 
 
 def publish_summary_topic(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Publish the changing transaction summary as JSON; read it back as the latest version per header."""
-    work, records = _replayed(spark, tables_dir, "publish_summary_topic", records_per_file, files_per_batch)
+    work, records = _replayed(spark, tables_dir, "publish_summary_topic", records_per_batch)
     topic = f"{work}/topic"
     wait(start_publish_summary_job(records, JsonTopicSink(path=topic), f"{work}/checkpoint", trigger=None))
     return read_summary_topic(spark, topic)
@@ -219,10 +229,10 @@ _EMPTY_MARK = "\u0001"
 
 
 def export_summary_csv(
-    spark: SparkSession, tables_dir: str, records_per_file: int = RECORDS_PER_FILE, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:
     """Append per-message summaries to header-less CSV files; read the folder back."""
-    work, records = _replayed(spark, tables_dir, "export_summary_csv", records_per_file, files_per_batch)
+    work, records = _replayed(spark, tables_dir, "export_summary_csv", records_per_batch)
     out = f"{work}/csv"
     wait(start_export_csv_job(records, out, f"{work}/checkpoint", trigger=None))
     return read_summary_csv(spark, out)

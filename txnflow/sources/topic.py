@@ -92,9 +92,12 @@ def write_replay_files(records: DataFrame, path: str, records_per_file: int, mod
     (partition, offset) order. With ``mode="append"`` later records join an
     existing replay folder, as new arrivals for a running or restarted stream.
     """
+    # Size the ranges from the row count (a footer-only count for Parquet) so each
+    # file holds close to ``records_per_file`` records; the writer caps it exactly.
+    files = max(1, -(-records.count() // int(records_per_file)))
     (
         distinct_records(records)
-        .repartitionByRange("partition", "offset")
+        .repartitionByRange(files, "partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.option("maxRecordsPerFile", int(records_per_file))
         .mode(mode)
