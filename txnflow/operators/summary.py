@@ -8,6 +8,8 @@ pre-aggregates and only one shuffle is needed; there is no explode-then-regroup.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,25 @@ from txnflow.functions import item_price_total, item_quantity_total, product_nam
 from txnflow.operators.parse import summary_header, valid_messages
 from txnflow.schema import MEASURES, MESSAGE_FIELDS, SUMMARY_KEY, TOTAL
 
-# Struct of the record position that orders versions of a transaction: the
-# record time, then partition and offset to break ties.
+# Column holding the position of a group's newest record, which orders versions
+# of a transaction: record time, then partition and offset to break ties.
 LATEST = "_latest"
 
 
 def record_order() -> Column:
-    return F.struct("timestamp", "partition", "offset")
+    """The record's (timestamp, partition, offset) as one sortable decimal(38,0).
+
+    Microseconds since the epoch fill the high digits, then six digits of
+    partition and sixteen of offset, so comparing the numbers compares the triples.
+    A fixed-width number keeps ``max`` in hash aggregation and in streaming state,
+    where a struct would force sort-based aggregation.
+    """
+    micros = F.unix_micros("timestamp").cast("decimal(38,0)")
+    return (
+        micros * F.lit(Decimal(10**22)).cast("decimal(38,0)")
+        + F.col("partition").cast("decimal(38,0)") * F.lit(Decimal(10**16)).cast("decimal(38,0)")
+        + F.col("offset").cast("decimal(38,0)")
+    ).cast("decimal(38,0)")
 
 
 def with_message_measures(headers: DataFrame) -> DataFrame:
