@@ -109,7 +109,14 @@ def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.running_total(dedup_transactions(spark, tables_dir))
+    """Running totals per account over the deduplicated summaries.
+
+    The running total reads its rows twice (daily sums and the join back), so they
+    are checkpointed to the session's checkpoint folder first: the topic is parsed
+    once and later stages read the written rows, with no lineage back to the topic.
+    """
+    rows = dedup_transactions(spark, tables_dir).checkpoint(eager=True)
+    return op.running_total(rows)
 
 
 def daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
