@@ -91,3 +91,59 @@ def test_offset_gaps_count_copies_once(spark):
     df = df.unionByName(records(spark, [msg()], partition=0, start=10))
     [r] = op.offset_gap_report(df).collect()
     assert (r.records, r.min_offset, r.max_offset, r.missing) == (4, 10, 20, 7)
+
+
+def _brute_reasons(recs):
+    import re
+
+    uuid = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
+    out = {}
+    for k, r in recs.items():
+        m = brute.parse(r["value"])
+        if m is None:
+            out[k] = "unparseable"
+        elif not m["transaction_items"]:
+            out[k] = "no_items"
+        elif m["transaction_type"] is None:
+            out[k] = "no_type"
+        elif m["transaction_id"] is None or not uuid.fullmatch(m["transaction_id"]):
+            out[k] = "bad_id"
+    return out
+
+
+def test_quarantine_summary_matches_brute_force(spark, small):
+    from collections import Counter
+
+    recs = brute.distinct_records(pq.read_table(os.path.join(small, "txn_topic.parquet")).to_pylist())
+    reasons = _brute_reasons(recs)
+    expected = Counter(
+        (reason, recs[k]["timestamp"].astimezone(datetime.timezone.utc).date()) for k, reason in reasons.items()
+    )
+    got = {(r.reason, r.day): r.records for r in batch.quarantine_summary(spark, small).collect()}
+    assert got == dict(expected)
+
+
+def test_end_of_day_balance_matches_brute_force(spark, data_dir):
+    for tables in ("sf0.001", "odd"):
+        d = os.path.join(data_dir, tables)
+        recs = brute.distinct_records(pq.read_table(os.path.join(d, "txn_topic.parquet")).to_pylist())
+        best = {}
+        for (p, o), r in recs.items():
+            m = brute.parse(r["value"])
+            if not brute.valid(m):
+                continue
+            day = brute.date_ts(m["transaction_date"])
+            if day is None:
+                continue
+            key = (m["account_number"], day.date())
+            order = (r["timestamp"], p, o)
+            n, prev = best.get(key, (0, None))
+            if prev is None or order > prev[0]:
+                prev = (order, m["balance_after_transaction"])
+            best[key] = (n + 1, prev)
+        expected = {k: (v[1][1], v[0]) for k, v in best.items()}
+        got = {
+            (r.account_number, r.day): (r.balance_after_transaction, r.transactions)
+            for r in batch.end_of_day_balance(spark, d).collect()
+        }
+        assert got == expected, tables

@@ -18,6 +18,7 @@ from txnflow.operators.reports import (
     lateness_profile,
     offset_gap_report,
     parse_loss_report,
+    quarantine_summary,
     redelivery_report,
     unknown_field_report,
     validate_messages,
@@ -45,6 +46,7 @@ from txnflow.operators.totals import (
     daily_account_stats,
     daily_category_totals,
     dedup_transactions,
+    end_of_day_balance,
     merchant_totals,
     running_total,
 )
@@ -59,6 +61,7 @@ __all__ = [
     "daily_category_totals",
     "dedup_transactions",
     "distinct_messages",
+    "end_of_day_balance",
     "encode_messages",
     "explode_items",
     "fill_defaults",
@@ -76,6 +79,7 @@ __all__ = [
     "parse_loss_report",
     "parse_messages",
     "parse_records",
+    "quarantine_summary",
     "reconcile",
     "redelivery_report",
     "running_total",

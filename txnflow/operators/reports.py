@@ -17,6 +17,15 @@ from txnflow.schema import ITEM_FIELDS, MESSAGE_FIELDS, SHIPPING_FIELDS, raw_sch
 QUARANTINE_REASONS = ["unparseable", "no_items", "no_type", "bad_id"]
 
 
+def _quarantine_reason():
+    return (
+        F.when(~F.col("is_object"), F.lit("unparseable"))
+        .when(F.coalesce(F.size("transaction_items"), F.lit(0)) <= 0, F.lit("no_items"))
+        .when(F.col("transaction_type").isNull(), F.lit("no_type"))
+        .when(~is_uuid("transaction_id"), F.lit("bad_id"))
+    )
+
+
 def validate_messages(parsed: DataFrame) -> DataFrame:
     """Records the summary drops or the serving table cannot store, with one reason each.
 
@@ -24,14 +33,8 @@ def validate_messages(parsed: DataFrame) -> DataFrame:
     order: not one JSON object, no items, no transaction type, an id that is null
     or not UUID-shaped. ``value`` is the decoded payload, kept for replay.
     """
-    reason = (
-        F.when(~F.col("is_object"), F.lit("unparseable"))
-        .when(F.coalesce(F.size("transaction_items"), F.lit(0)) <= 0, F.lit("no_items"))
-        .when(F.col("transaction_type").isNull(), F.lit("no_type"))
-        .when(~is_uuid("transaction_id"), F.lit("bad_id"))
-    )
     return (
-        parsed.withColumn("reason", reason)
+        parsed.withColumn("reason", _quarantine_reason())
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "reason", F.col("payload").alias("value"))
     )
@@ -178,3 +181,19 @@ SELECT "partition",
 FROM txn_topic
 GROUP BY "partition"
 """
+
+
+def quarantine_summary(parsed: DataFrame) -> DataFrame:
+    """Quarantined records per reason and UTC day of arrival (record time).
+
+    Tracks the input's data quality over time; the day is that of the record, since
+    a rejected payload may have no readable date of its own. One pass and one
+    grouped aggregation over ``parse_records`` output.
+    """
+    reasons = _quarantine_reason()
+    return (
+        parsed.select(reasons.alias("reason"), utc_date("timestamp").alias("day"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason", "day")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )

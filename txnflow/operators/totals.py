@@ -127,3 +127,23 @@ def running_total(
         how="inner",
     )
     return joined.drop("_acct", "_date")
+
+
+def end_of_day_balance(messages: DataFrame) -> DataFrame:
+    """Per account and transaction day: the balance after the day's last transaction.
+
+    Among the account's valid messages dated that day (UTC), the one whose record is
+    latest by (timestamp, partition, offset) gives ``balance_after_transaction`` (null
+    if it carried none); ``transactions`` counts the day's valid messages. Messages
+    without a valid date are left out. ``max_by`` over a fixed-width order key keeps
+    this a hash aggregation with map-side pre-aggregation, so a hot account is
+    reduced before the shuffle.
+    """
+    from txnflow.operators.parse import coerce_types, valid_messages
+    from txnflow.operators.summary import record_order
+
+    rows = coerce_types(valid_messages(messages)).where(F.col("transaction_date").isNotNull())
+    return rows.groupBy("account_number", utc_date("transaction_date").alias("day")).agg(
+        F.max_by("balance_after_transaction", record_order()).alias("balance_after_transaction"),
+        F.count(F.lit(1)).alias("transactions"),
+    )

@@ -194,6 +194,14 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.lateness_profile(topic_messages(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.quarantine_summary(parsed_records(spark, tables_dir))
+
+
+def end_of_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return op.end_of_day_balance(topic_messages(spark, tables_dir))
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.offset_gap_report(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")))
 
