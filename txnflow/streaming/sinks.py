@@ -116,3 +116,37 @@ def wait(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {err}")
+
+
+def cassandra_options(keyspace: str, table: str, host: str | None = None) -> dict[str, str]:
+    """Options for the Spark Cassandra connector's batch writer."""
+    opts = {"keyspace": keyspace, "table": table}
+    if host:
+        opts["spark.cassandra.connection.host"] = host
+    return opts
+
+
+class CassandraUpsertSink:
+    """Upserts each micro-batch of changed summaries into a Cassandra serving table.
+
+    Cassandra writes are upserts by primary key, so a replayed batch rewrites the
+    same rows. Rows are conformed to the table's types and reduced to one version
+    per id first; rows with an id the table cannot store go to ``quarantine``. When
+    versions of an id arrive in different batches, a later batch overwrites an
+    earlier one. Needs the Cassandra connector on the classpath.
+    """
+
+    def __init__(self, options: dict[str, str], quarantine: str):
+        self.options = options
+        self.quarantine = quarantine.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            op.serving_rejects(batch).drop(LATEST).write.mode("overwrite").parquet(
+                f"{self.quarantine}/batch_id={int(batch_id)}"
+            )
+            rows = op.latest_per_id(op.conform_serving_schema(batch)).drop(LATEST)
+            rows.write.format("org.apache.spark.sql.cassandra").options(**self.options).mode("append").save()
+        finally:
+            batch.unpersist()
