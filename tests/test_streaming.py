@@ -12,11 +12,23 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def same_accounts(a, b):
+    """Account summaries equal, with products lists compared as multisets of names."""
+
+    def norm(df):
+        return sorted((
+            (r.account_number, tuple(sorted(r.products_list.split(","))) if r.products_list else (), r.total_price_spent, r.total_quantity_bought)
+            for r in df.collect()
+        ), key=repr)
+
+    return norm(a) == norm(b)
+
+
 def test_stream_summary_equals_batch_with_small_batches(spark, small):
     s = streams.stream_transaction_summary(spark, small, records_per_batch=150)
     assert same(s, batch.transaction_summary(spark, small).select(*SUMMARY_KEY, *MEASURES))
     a = streams.stream_account_summary(spark, small, records_per_batch=150)
-    assert same(a, batch.account_summary(spark, small))
+    assert same_accounts(a, batch.account_summary(spark, small))
 
 
 def test_stream_serving_table_equals_batch_merge(spark, small):

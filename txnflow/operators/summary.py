@@ -60,13 +60,18 @@ def message_summary(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return with_message_measures(summary_header(valid_messages(messages), keep))
 
 
-def merged_measures() -> list[Column]:
+def merged_measures(ordered: bool = True) -> list[Column]:
     """Aggregations that merge per-message measures into one group's measures.
 
     Empty per-message name lists are skipped so that joining never adds an empty
-    piece; the pieces are sorted so the result does not depend on arrival order.
+    piece. With ``ordered`` the pieces are sorted, so the text does not depend on
+    arrival order; that suits small groups (one transaction). For groups that can be
+    huge (a settlement account) the sort is skipped: the names are the same as a
+    multiset and no single task has to sort the account's whole list.
     """
-    names = F.array_sort(F.collect_list(F.nullif(F.col("products_list"), F.lit(""))))
+    names = F.collect_list(F.nullif(F.col("products_list"), F.lit("")))
+    if ordered:
+        names = F.array_sort(names)
     return [
         F.coalesce(F.array_join(names, ","), F.lit("")).alias("products_list"),
         F.sum("total_price_spent").cast(TOTAL).alias("total_price_spent"),
@@ -74,13 +79,13 @@ def merged_measures() -> list[Column]:
     ]
 
 
-def summarize(per_message: DataFrame, keys: list[str], latest: bool = False) -> DataFrame:
+def summarize(per_message: DataFrame, keys: list[str], latest: bool = False, ordered: bool = True) -> DataFrame:
     """Group per-message summaries by ``keys`` and merge their measures.
 
     With ``latest``, each group also carries the position of its newest record,
     which decides between competing versions of one transaction downstream.
     """
-    aggs = merged_measures()
+    aggs = merged_measures(ordered)
     if latest:
         aggs.append(F.max(LATEST).alias(LATEST))
     return per_message.groupBy(*keys).agg(*aggs)
@@ -103,7 +108,7 @@ def transaction_summary(messages: DataFrame, latest: bool = False) -> DataFrame:
 def account_summary(messages: DataFrame) -> DataFrame:
     """Per account number (text as sent): products, spend and quantity over its valid messages."""
     per_message = message_summary(messages, keep=[])
-    return summarize(per_message, ["account_number"]).select("account_number", *MEASURES)
+    return summarize(per_message, ["account_number"], ordered=False).select("account_number", *MEASURES)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
