@@ -69,17 +69,12 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     decimal(18,2); dates stay text.
     """
     keep = list(RECORD_KEEP if keep is None else keep)
-    text = decode_utf8("value")
-    parsed = records.select(
+    # Decode once; the generator then parses the decoded text.
+    decoded = records.select(*keep, decode_utf8("value").alias("payload"))
+    parsed = decoded.select(
         *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    text.alias("payload"),
-                    F.from_json(text, wire_schema(), JSON_OPTIONS).alias("_m"),
-                )
-            )
-        ),
+        "payload",
+        F.inline(F.array(F.struct(F.from_json("payload", wire_schema(), JSON_OPTIONS).alias("_m")))),
     )
     m = F.col("_m")
     # A record the reader flags as malformed is still an object when only some
