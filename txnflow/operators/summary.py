@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.functions import item_price_total, item_quantity_total, product_names
+from txnflow.operators.dedup import keep_one_per_key
 from txnflow.operators.parse import summary_header, valid_messages
 from txnflow.schema import MEASURES, MESSAGE_FIELDS, SUMMARY_KEY, TOTAL
 
@@ -118,8 +119,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     field (a new amount, an upper-cased id) stays separate. Record columns of the
     survivor are those of its earliest copy.
     """
-    from txnflow.operators.totals import keep_one_per_key
-
     return keep_one_per_key(messages, MESSAGE_FIELDS)
 
 
