@@ -92,23 +92,40 @@ def summarize(per_message: DataFrame, keys: list[str], latest: bool = False, ord
     return per_message.groupBy(*keys).agg(*aggs)
 
 
-def transaction_summary(messages: DataFrame, latest: bool = False) -> DataFrame:
+def record_summaries(messages: DataFrame, keep: list[str], record_copies: bool) -> DataFrame:
+    """Per-message summaries, with repeated rows of one record dropped when ``record_copies``.
+
+    A topic archive may hold a record (partition, offset) more than once, always as
+    a whole copy. Dropping copies after each message is reduced to its header and
+    three measures shuffles those small rows instead of the raw payloads; the
+    distinct hashes whole rows, so copies of a hot message still spread by offset.
+    """
+    position = ["partition", "offset"]
+    rows = message_summary(messages, list(dict.fromkeys(keep + (position if record_copies else []))))
+    if record_copies:
+        rows = rows.distinct()
+        rows = rows.drop(*[c for c in position if c not in keep])
+    return rows
+
+
+def transaction_summary(messages: DataFrame, latest: bool = False, record_copies: bool = False) -> DataFrame:
     """One row per distinct transaction header over all valid messages.
 
     Nulls group together and text compares exactly. A message delivered twice
-    counts twice; one id with two different headers gives two rows.
+    counts twice; one id with two different headers gives two rows. Set
+    ``record_copies`` when ``messages`` may repeat a record (an archive mirror).
     """
     keep = ["timestamp", "partition", "offset"] if latest else []
-    per_message = message_summary(messages, keep)
+    per_message = record_summaries(messages, keep, record_copies)
     if latest:
         per_message = per_message.withColumn(LATEST, record_order())
     out = summarize(per_message, SUMMARY_KEY, latest)
     return out.select(*SUMMARY_KEY, *MEASURES, *([LATEST] if latest else []))
 
 
-def account_summary(messages: DataFrame) -> DataFrame:
+def account_summary(messages: DataFrame, record_copies: bool = False) -> DataFrame:
     """Per account number (text as sent): products, spend and quantity over its valid messages."""
-    per_message = message_summary(messages, keep=[])
+    per_message = record_summaries(messages, [], record_copies)
     return summarize(per_message, ["account_number"], ordered=False).select("account_number", *MEASURES)
 
 

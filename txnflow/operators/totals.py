@@ -113,7 +113,7 @@ def running_total(
     return joined.drop("_acct", "_date")
 
 
-def end_of_day_balance(messages: DataFrame) -> DataFrame:
+def end_of_day_balance(messages: DataFrame, record_copies: bool = False) -> DataFrame:
     """Per account and transaction day: the balance after the day's last transaction.
 
     Among the account's valid messages dated that day (UTC), the one whose record is
@@ -126,8 +126,20 @@ def end_of_day_balance(messages: DataFrame) -> DataFrame:
     from txnflow.operators.parse import coerce_types, valid_messages
     from txnflow.operators.summary import record_order
 
-    rows = coerce_types(valid_messages(messages)).where(F.col("transaction_date").isNotNull())
-    return rows.groupBy("account_number", utc_date("transaction_date").alias("day")).agg(
-        F.max_by("balance_after_transaction", record_order()).alias("balance_after_transaction"),
+    rows = (
+        coerce_types(valid_messages(messages))
+        .where(F.col("transaction_date").isNotNull())
+        .select(
+            "account_number",
+            utc_date("transaction_date").alias("day"),
+            record_order().alias("_order"),
+            "balance_after_transaction",
+        )
+    )
+    if record_copies:
+        # Copies of a record share its position, so they collapse here.
+        rows = rows.distinct()
+    return rows.groupBy("account_number", "day").agg(
+        F.max_by("balance_after_transaction", "_order").alias("balance_after_transaction"),
         F.count(F.lit(1)).alias("transactions"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnflow import operators as op
 from txnflow.schema import MESSAGE_FIELDS, SERVING_COLUMNS
 from txnflow.session import table_path
-from txnflow.sources.topic import distinct_records, read_topic_mirror
+from txnflow.sources.topic import distinct_records, read_topic_mirror, spread_records
 
 # ---------------------------------------------------------------- inputs
 
@@ -29,10 +29,20 @@ def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed messages with their record's partition, offset and timestamp."""
+    """Parsed messages of distinct records, with their record's partition, offset and timestamp."""
     return op.parse_messages(topic_records(spark, tables_dir))
 
 
+def archived_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed messages of every archived row, copies of a record included.
+
+    For jobs that reduce each message before dropping copies (``record_copies=True``),
+    so raw payloads are never shuffled.
+    """
+    raw = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
+    return op.parse_messages(spread_records(raw))
+
+
 def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "serving_txn")).select(*SERVING_COLUMNS)
 
@@ -77,23 +87,24 @@ def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.transaction_summary(topic_messages(spark, tables_dir))
+    return op.transaction_summary(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.message_summary(topic_messages(spark, tables_dir))
+    return op.message_summary(archived_messages(spark, tables_dir)).distinct()
 
 
 def transaction_summary_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.transaction_summary_dedup(topic_messages(spark, tables_dir))
+    # Identical messages collapse in the dedup itself, record copies included.
+    return op.transaction_summary_dedup(archived_messages(spark, tables_dir))
 
 
 def account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.account_summary(topic_messages(spark, tables_dir))
+    return op.account_summary(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def account_summary_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.account_summary_dedup(topic_messages(spark, tables_dir))
+    return op.account_summary_dedup(archived_messages(spark, tables_dir))
 
 
 def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +147,7 @@ def conform_serving_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lower-case id, the conformed topic version whose newest record is latest."""
-    summary = op.transaction_summary(topic_messages(spark, tables_dir), latest=True)
+    summary = op.transaction_summary(archived_messages(spark, tables_dir), latest=True, record_copies=True)
     return op.latest_per_id(op.conform_serving_schema(summary))
 
 
@@ -199,7 +210,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def end_of_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return op.end_of_day_balance(topic_messages(spark, tables_dir))
+    return op.end_of_day_balance(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,23 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def spread_records(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread records over at least ``min_partitions`` tasks when the input has fewer splits.
+
+    Parsing is the costly per-record step. A small archive stored as a single
+    Parquet row group is read by one task; a round-robin repartition then lets
+    every core parse. Archives with enough splits are left as they are, so large
+    inputs are never shuffled just to parse them.
+    """
+    spark = records.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    try:
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        return records
+    return records.repartition(wanted) if splits < wanted else records
+
+
 def kafka_options(
     bootstrap_servers: str,
     topic: str,
