@@ -43,6 +43,10 @@ def test_stream_message_summary_and_dedup(spark, small):
     assert same(d.select(*keys), batch.dedup_transactions(spark, small).select(*keys))
 
 
+def test_stream_quarantine_equals_batch(spark, small):
+    assert same(streams.stream_validate_messages(spark, small, records_per_batch=300), batch.validate_messages(spark, small))
+
+
 def test_stream_totals_equal_batch(spark, small):
     assert same(streams.stream_category_totals(spark, small, records_per_batch=300), batch.category_totals(spark, small))
     assert same(streams.stream_merchant_totals(spark, small, records_per_batch=300), batch.merchant_totals(spark, small))

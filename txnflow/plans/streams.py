@@ -134,6 +134,13 @@ def stream_message_summary(
     return _append_job(spark, tables_dir, "stream_message_summary", sq.message_summary, records_per_batch)
 
 
+def stream_validate_messages(
+    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+) -> DataFrame:
+    """Quarantine rejected records with their reason as the stream reads them (append mode)."""
+    return _append_job(spark, tables_dir, "stream_validate_messages", sq.quarantine, records_per_batch)
+
+
 def stream_dedup(
     spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:

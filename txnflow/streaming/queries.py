@@ -29,6 +29,14 @@ def ingest(records: DataFrame) -> DataFrame:
     return decode_records(records)
 
 
+def quarantine(records: DataFrame) -> DataFrame:
+    """Records the summary drops or the serving table cannot store, with one reason each.
+
+    Stateless: each rejected record is emitted once, in the micro-batch that reads it.
+    """
+    return op.validate_messages(op.parse_records(records))
+
+
 def messages(records: DataFrame) -> DataFrame:
     return op.parse_messages(records)
 
