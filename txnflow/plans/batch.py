@@ -25,6 +25,7 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct record with its decoded payload, JSON-object flag and parsed fields."""
     return op.parse_records(topic_records(spark, tables_dir))
 
 
@@ -44,6 +45,7 @@ def archived_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current keyed serving table, in its column order."""
     return spark.read.parquet(table_path(tables_dir, "serving_txn")).select(*SERVING_COLUMNS)
 
 
@@ -51,34 +53,41 @@ def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record whose payload is one JSON object, with its 15 parsed fields."""
     return topic_messages(spark, tables_dir).select("partition", "offset", *MESSAGE_FIELDS)
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per line item of each parsed message, with the item's position."""
     return op.explode_items(topic_messages(spark, tables_dir), keep=["partition", "offset", "transaction_id"])
 
 
 def flatten_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item rows with their header and shipping block as plain columns."""
     return op.flatten_transactions(topic_messages(spark, tables_dir))
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's transaction date as a UTC-midnight timestamp (invalid dates null)."""
     return op.coerce_types(topic_messages(spark, tables_dir)).select(
         "partition", "offset", "transaction_date", "amount"
     )
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's amount and balance with missing values replaced by zero."""
     return op.fill_defaults(topic_messages(spark, tables_dir)).select(
         "partition", "offset", "amount", "balance_after_transaction"
     )
 
 
 def filter_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that carry a transaction type, the job's explicit validity check."""
     return op.filter_valid(topic_messages(spark, tables_dir)).select("partition", "offset", "transaction_type")
 
 
 def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's unit price times quantity, exact in decimal."""
     items = op.explode_items(topic_messages(spark, tables_dir))
     return op.line_totals(items).select("partition", "offset", "item_pos", "total_item_price")
 
@@ -87,35 +96,43 @@ def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct transaction header: products, spend and quantity over its items."""
     return op.transaction_summary(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid message summarised on its own; needs no grouping shuffle or state."""
     return op.message_summary(archived_messages(spark, tables_dir)).distinct()
 
 
 def transaction_summary_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction summary with redelivered copies of a message counted once."""
     # Identical messages collapse in the dedup itself, record copies included.
     return op.transaction_summary_dedup(archived_messages(spark, tables_dir))
 
 
 def account_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: all products bought, total spent and quantity, over its valid messages."""
     return op.account_summary(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def account_summary_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account summary with redelivered copies of a message counted once."""
     return op.account_summary_dedup(archived_messages(spark, tables_dir))
 
 
 def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per (merchant, transaction date, amount, transaction id)."""
     return op.dedup_transactions(transaction_summary(spark, tables_dir))
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount and transaction count per merchant category."""
     return op.category_totals(dedup_transactions(spark, tables_dir))
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount and transaction count per merchant name."""
     return op.merchant_totals(dedup_transactions(spark, tables_dir))
 
 
@@ -131,10 +148,12 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day: total, average and count of amounts."""
     return op.daily_account_stats(dedup_transactions(spark, tables_dir))
 
 
 def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and merchant category: total amount and transaction count."""
     return op.daily_category_totals(dedup_transactions(spark, tables_dir))
 
 
@@ -142,6 +161,7 @@ def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_serving_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction summaries in the serving table's types; rows with an unstorable id left out."""
     return op.conform_serving_schema(transaction_summary(spark, tables_dir)).select(*SERVING_COLUMNS)
 
 
@@ -152,22 +172,27 @@ def topic_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table after upserting the whole topic; the newest version per id wins."""
     return op.merge_into_serving(serving_table(spark, tables_dir), topic_winners(spark, tables_dir))
 
 
 def rebuild_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table rebuilt from the topic alone, one row per lower-case id."""
     return topic_winners(spark, tables_dir).select(*SERVING_COLUMNS)
 
 
 def reconcile_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per id, whether the serving table holds what the topic says it should."""
     return op.reconcile(serving_table(spark, tables_dir), topic_winners(spark, tables_dir))
 
 
 def header_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose versions disagree on header fields, with the fields that differ."""
     return op.header_conflicts(conform_serving_schema(spark, tables_dir))
 
 
 def serving_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of amount per account in date order over the serving table."""
     table = serving_table(spark, tables_dir).select(
         "transaction_id", "account_number", "transaction_date", "amount"
     )
@@ -175,10 +200,12 @@ def serving_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serving_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total amount and row count per merchant category of the serving table."""
     return op.serving_category_totals(serving_table(spark, tables_dir))
 
 
 def serving_daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day of the serving table: total, average and count of amounts."""
     return op.serving_daily_account_stats(serving_table(spark, tables_dir))
 
 
@@ -186,34 +213,42 @@ def serving_daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the summary drops or the serving table cannot store, each with one reason."""
     return op.validate_messages(parsed_records(spark, tables_dir))
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids seen in more than one record: copies, distinct versions, first and last time."""
     return op.redelivery_report(topic_messages(spark, tables_dir))
 
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level payload fields outside the message schema, with record counts (schema drift)."""
     return op.unknown_field_report(parsed_records(spark, tables_dir))
 
 
 def parse_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per schema field, values present in payloads but lost to null by parsing."""
     return op.parse_loss_report(parsed_records(spark, tables_dir))
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of days between transaction date and arrival, to size a watermark."""
     return op.lateness_profile(topic_messages(spark, tables_dir))
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined records per reason and UTC day of arrival."""
     return op.quarantine_summary(parsed_records(spark, tables_dir))
 
 
 def end_of_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and day, the balance after the day's last transaction."""
     return op.end_of_day_balance(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range and missing offsets (silent data loss)."""
     return op.offset_gap_report(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")))
 
 
@@ -221,16 +256,19 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_messages(spark: SparkSession, tables_dir: str, keep_account_number: bool = False) -> DataFrame:
+    """Pending headers nested with their items (see ``operators.nest_transactions``)."""
     headers = spark.read.parquet(table_path(tables_dir, "pending_txns"))
     items = spark.read.parquet(table_path(tables_dir, "pending_items"))
     return op.nest_transactions(headers, items, keep_account_number=keep_account_number)
 
 
 def nest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending headers and their items nested into one message each, in the wire schema."""
     return pending_messages(spark, tables_dir)
 
 
 def produce_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records (key, JSON value, time) for every pending transaction."""
     return op.encode_messages(pending_messages(spark, tables_dir, keep_account_number=True))
 
 
