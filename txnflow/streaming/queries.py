@@ -38,6 +38,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def messages(records: DataFrame) -> DataFrame:
+    """Parsed messages of the record stream."""
     return op.parse_messages(records)
 
 
