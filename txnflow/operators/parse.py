@@ -66,7 +66,8 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
 
     ``is_object`` is true when the payload is one JSON object. Rows where it is
     false carry null fields. ``payload`` is the decoded text. Money fields are
-    decimal(18,2); dates stay text.
+    decimal(18,2); dates stay text. ``has_type_errors`` is true for an object in
+    which some value had the wrong JSON type and was turned to null.
     """
     keep = list(RECORD_KEEP if keep is None else keep)
     # Decode once; the generator then parses the decoded text.
@@ -92,8 +93,9 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
         elif name == "shipping_info":
             c = _typed_shipping(c)
         fields.append(F.when(F.col("is_object"), c).alias(name))
+    type_errors = F.col("is_object") & m.getField(MALFORMED_COLUMN).isNotNull()
     return parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False))).select(
-        *keep, "payload", "is_object", *fields
+        *keep, "payload", "is_object", type_errors.alias("has_type_errors"), *fields
     )
 
 
