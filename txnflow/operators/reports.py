@@ -67,23 +67,29 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def unknown_field_report(parsed: DataFrame) -> DataFrame:
-    """Top-level payload field names outside the fixed schema, with how many records carry each."""
+def unknown_field_report(parsed: DataFrame, record_copies: bool = False) -> DataFrame:
+    """Top-level payload field names outside the fixed schema, with how many records carry each.
+
+    With ``record_copies`` (an archive that may repeat a record), (partition,
+    offset, field) triples are made distinct before counting; only records with
+    unknown fields reach that shuffle.
+    """
     known = F.array(*[F.lit(n) for n in MESSAGE_FIELDS])
-    return (
+    fields = (
         parsed.where("is_object")
-        .select(F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field"))
+        .select("partition", "offset", F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field"))
         .where(~F.array_contains(known, F.col("field")))
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("records"))
     )
+    if record_copies:
+        fields = fields.distinct()
+    return fields.groupBy("field").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _lost(raw: Column, typed: Column) -> Column:
     return F.when(raw.isNotNull() & typed.isNull(), F.lit(1)).otherwise(F.lit(0))
 
 
-def parse_loss_report(parsed: DataFrame) -> DataFrame:
+def parse_loss_report(parsed: DataFrame, record_copies: bool = False) -> DataFrame:
     """Per schema field path, how many values the raw payload has but parsing turned to null.
 
     The raw side reads each field as its JSON text, so a present, non-null value is
@@ -113,6 +119,8 @@ def parse_loss_report(parsed: DataFrame) -> DataFrame:
     ship_is_object = F.json_object_keys(ship_raw).isNotNull()
 
     per_record = staged.select(
+        "partition",
+        "offset",
         *[_lost(F.col(f"_raw.{n}"), F.col(n)).alias(f"_lost_{n}") for n in MESSAGE_FIELDS],
         F.transform(raw_items, item_loss).alias("_item_loss"),
         *[
@@ -122,6 +130,9 @@ def parse_loss_report(parsed: DataFrame) -> DataFrame:
             for n in SHIPPING_FIELDS
         ],
     )
+    if record_copies:
+        # Only flagged records get here; copies of one record give equal rows.
+        per_record = per_record.distinct()
     sums = [F.sum(f"_lost_{n}").alias(n) for n in MESSAGE_FIELDS]
     def adder(name: str):
         return lambda acc, x: acc + F.coalesce(x.getField(name), F.lit(0))
@@ -145,14 +156,18 @@ def parse_loss_report(parsed: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def lateness_profile(messages: DataFrame) -> DataFrame:
+def lateness_profile(messages: DataFrame, record_copies: bool = False) -> DataFrame:
     """Histogram of whole days between a message's transaction date and its record time (UTC).
 
-    Negative for future dates; null when the date is missing or invalid.
+    Negative for future dates; null when the date is missing or invalid. With
+    ``record_copies``, (partition, offset, lag) rows are made distinct first.
     """
     coerced = coerce_types(messages)
-    lag = F.datediff(utc_date("timestamp"), utc_date("transaction_date"))
-    return coerced.groupBy(lag.cast("int").alias("lag_days")).agg(F.count(F.lit(1)).alias("records"))
+    lag = F.datediff(utc_date("timestamp"), utc_date("transaction_date")).cast("int")
+    rows = coerced.select("partition", "offset", lag.alias("lag_days"))
+    if record_copies:
+        rows = rows.distinct()
+    return rows.groupBy("lag_days").agg(F.count(F.lit(1)).alias("records"))
 
 
 def offset_gap_report(records: DataFrame) -> DataFrame:
@@ -184,17 +199,16 @@ GROUP BY "partition"
 """
 
 
-def quarantine_summary(parsed: DataFrame) -> DataFrame:
+def quarantine_summary(parsed: DataFrame, record_copies: bool = False) -> DataFrame:
     """Quarantined records per reason and UTC day of arrival (record time).
 
     Tracks the input's data quality over time; the day is that of the record, since
     a rejected payload may have no readable date of its own. One pass and one
     grouped aggregation over ``parse_records`` output.
     """
-    reasons = _quarantine_reason()
-    return (
-        parsed.select(reasons.alias("reason"), utc_date("timestamp").alias("day"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason", "day")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    rows = parsed.select(
+        "partition", "offset", _quarantine_reason().alias("reason"), utc_date("timestamp").alias("day")
+    ).where(F.col("reason").isNotNull())
+    if record_copies:
+        rows = rows.distinct()
+    return rows.groupBy("reason", "day").agg(F.count(F.lit(1)).alias("records"))

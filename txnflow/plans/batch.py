@@ -29,6 +29,12 @@ def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.parse_records(topic_records(spark, tables_dir))
 
 
+def archived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived row parsed, copies of a record included; jobs drop copies on their output."""
+    raw = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
+    return op.parse_records(spread_records(raw))
+
+
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed messages of distinct records, with their record's partition, offset and timestamp."""
     return op.parse_messages(topic_records(spark, tables_dir))
@@ -54,42 +60,51 @@ def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record whose payload is one JSON object, with its 15 parsed fields."""
-    return topic_messages(spark, tables_dir).select("partition", "offset", *MESSAGE_FIELDS)
+    return archived_messages(spark, tables_dir).select("partition", "offset", *MESSAGE_FIELDS).distinct()
 
 
 def explode_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per line item of each parsed message, with the item's position."""
-    return op.explode_items(topic_messages(spark, tables_dir), keep=["partition", "offset", "transaction_id"])
+    items = op.explode_items(archived_messages(spark, tables_dir), keep=["partition", "offset", "transaction_id"])
+    return items.distinct()
 
 
 def flatten_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item rows with their header and shipping block as plain columns."""
-    return op.flatten_transactions(topic_messages(spark, tables_dir))
+    return op.flatten_transactions(archived_messages(spark, tables_dir)).distinct()
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's transaction date as a UTC-midnight timestamp (invalid dates null)."""
-    return op.coerce_types(topic_messages(spark, tables_dir)).select(
-        "partition", "offset", "transaction_date", "amount"
+    return (
+        op.coerce_types(archived_messages(spark, tables_dir))
+        .select("partition", "offset", "transaction_date", "amount")
+        .distinct()
     )
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's amount and balance with missing values replaced by zero."""
-    return op.fill_defaults(topic_messages(spark, tables_dir)).select(
-        "partition", "offset", "amount", "balance_after_transaction"
+    return (
+        op.fill_defaults(archived_messages(spark, tables_dir))
+        .select("partition", "offset", "amount", "balance_after_transaction")
+        .distinct()
     )
 
 
 def filter_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that carry a transaction type, the job's explicit validity check."""
-    return op.filter_valid(topic_messages(spark, tables_dir)).select("partition", "offset", "transaction_type")
+    return (
+        op.filter_valid(archived_messages(spark, tables_dir))
+        .select("partition", "offset", "transaction_type")
+        .distinct()
+    )
 
 
 def line_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's unit price times quantity, exact in decimal."""
-    items = op.explode_items(topic_messages(spark, tables_dir))
-    return op.line_totals(items).select("partition", "offset", "item_pos", "total_item_price")
+    items = op.explode_items(archived_messages(spark, tables_dir))
+    return op.line_totals(items).select("partition", "offset", "item_pos", "total_item_price").distinct()
 
 
 # ---------------------------------------------------------------- summaries
@@ -214,7 +229,8 @@ def serving_daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFra
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the summary drops or the serving table cannot store, each with one reason."""
-    return op.validate_messages(parsed_records(spark, tables_dir))
+    # Only rejected records reach the shuffle that drops archived copies.
+    return op.validate_messages(archived_records(spark, tables_dir)).distinct()
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,22 +240,22 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload fields outside the message schema, with record counts (schema drift)."""
-    return op.unknown_field_report(parsed_records(spark, tables_dir))
+    return op.unknown_field_report(archived_records(spark, tables_dir), record_copies=True)
 
 
 def parse_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per schema field, values present in payloads but lost to null by parsing."""
-    return op.parse_loss_report(parsed_records(spark, tables_dir))
+    return op.parse_loss_report(archived_records(spark, tables_dir), record_copies=True)
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of days between transaction date and arrival, to size a watermark."""
-    return op.lateness_profile(topic_messages(spark, tables_dir))
+    return op.lateness_profile(archived_messages(spark, tables_dir), record_copies=True)
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined records per reason and UTC day of arrival."""
-    return op.quarantine_summary(parsed_records(spark, tables_dir))
+    return op.quarantine_summary(archived_records(spark, tables_dir), record_copies=True)
 
 
 def end_of_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
