@@ -33,16 +33,21 @@ from txnflow.streaming.sinks import (
 # Cap on the records of one micro-batch when replaying the mirror; it changes the
 # number of batches, never the final result.
 RECORDS_PER_BATCH = 20000
+# Smallest replay file worth a task of its own.
+MIN_RECORDS_PER_FILE = 2500
 
 
 def replay_shape(spark: SparkSession, records_per_batch: int) -> tuple[int, int]:
     """(records per file, files per batch) for a per-batch cap.
 
-    A batch reads one file per core, so parsing runs in parallel within a batch;
-    the files are sized so that a batch holds at most ``records_per_batch`` records.
+    A batch reads up to one file per core, so parsing runs in parallel within a
+    batch, but no file is made smaller than ``MIN_RECORDS_PER_FILE`` records (a
+    large cluster with a small cap would otherwise write many tiny files). The
+    files are sized so that a batch holds at most ``records_per_batch`` records.
     """
-    files = max(1, spark.sparkContext.defaultParallelism)
-    return max(1, -(-int(records_per_batch) // files)), files
+    cap = int(records_per_batch)
+    files = max(1, min(spark.sparkContext.defaultParallelism, cap // MIN_RECORDS_PER_FILE))
+    return max(1, -(-cap // files)), files
 
 
 def stage_replay(spark: SparkSession, tables_dir: str, work: str, records_per_file: int) -> str:
