@@ -36,6 +36,11 @@ def test_stream_serving_table_equals_batch_merge(spark, small):
     assert same(s, batch.merge_into_serving_table(spark, small))
 
 
+def test_serving_table_compacted_during_the_stream(spark, small):
+    s = streams.consume_to_serving_table(spark, small, records_per_batch=100, compact_every=2)
+    assert same(s, batch.merge_into_serving_table(spark, small))
+
+
 def test_stream_message_summary_and_dedup(spark, small):
     assert same(streams.stream_message_summary(spark, small, records_per_batch=300), batch.message_summary(spark, small))
     d = streams.stream_dedup(spark, small, records_per_batch=300)

@@ -179,30 +179,39 @@ def start_consume_job(
     quarantine: str,
     checkpoint: str,
     trigger: str | None = "10 seconds",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the live job: summarise the topic stream and upsert it into the serving table.
 
     ``records`` is the topic stream (Kafka or a replay). Returns the running query;
     call ``awaitTermination`` on it to block until it is stopped. Errors in a batch
-    stop the query and are raised by ``wait``.
+    stop the query and are raised by ``wait``. With ``compact_every``, the table's
+    changes are folded into a new snapshot every that many micro-batches.
     """
     return start(
         sq.transaction_summary(records),
         checkpoint,
         "update",
         trigger,
-        sink=ServingUpsertSink(table, quarantine),
+        sink=ServingUpsertSink(table, quarantine, compact_every),
     )
 
 
 def consume_to_serving_table(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession,
+    tables_dir: str,
+    records_per_batch: int = RECORDS_PER_BATCH,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Run the live job over the whole topic, starting from the current serving table."""
     work, records = _replayed(spark, tables_dir, "consume_to_serving_table", records_per_batch)
     table = KeyedTable(spark, f"{work}/serving")
     table.replace(serving_table(spark, tables_dir))
-    wait(start_consume_job(records, table, f"{work}/quarantine", f"{work}/checkpoint", trigger=None))
+    wait(
+        start_consume_job(
+            records, table, f"{work}/quarantine", f"{work}/checkpoint", trigger=None, compact_every=compact_every
+        )
+    )
     return table.read().select(*SERVING_COLUMNS)
 
 

@@ -43,9 +43,10 @@ class ServingUpsertSink:
     depend on batch boundaries.
     """
 
-    def __init__(self, table: KeyedTable, quarantine: str):
+    def __init__(self, table: KeyedTable, quarantine: str, compact_every: int | None = None):
         self.table = table
         self.quarantine = quarantine.rstrip("/")
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -57,6 +58,11 @@ class ServingUpsertSink:
             self.table.write_changes(winners, batch_id)
         finally:
             batch.unpersist()
+        # Folding the changes into a new snapshot bounds the cost of reading the
+        # table. A replay of this batch after the fold rewrites rows the snapshot
+        # already holds, so the table stays the same.
+        if self.compact_every and (int(batch_id) + 1) % int(self.compact_every) == 0:
+            self.table.compact()
 
 
 class JsonTopicSink:
