@@ -11,6 +11,7 @@ from txnflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from txnflow.llm.crf import held_out
 from txnflow.llm.language_id import identify_language, train_language_model
 from txnflow.llm.line_quality import quality_score, train_quality_model
+from txnflow.llm.near_dedup import near_duplicates
 from txnflow.llm.quality_rules import apply_quality_rules
 from txnflow.llm.source_mix import mix_sources
 from txnflow.llm.url_filter import filter_urls
@@ -80,3 +81,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, named by its least doc_id."""
+    return near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id")
