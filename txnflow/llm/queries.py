@@ -14,6 +14,7 @@ from txnflow.llm.line_quality import quality_score, train_quality_model
 from txnflow.llm.near_dedup import near_duplicates
 from txnflow.llm.quality_rules import apply_quality_rules
 from txnflow.llm.source_mix import mix_sources
+from txnflow.llm.substring_dedup import remove_repeated_passages
 from txnflow.llm.url_filter import filter_urls
 from txnflow.session import checkpoint_root, table_path
 
@@ -86,3 +87,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, named by its least doc_id."""
     return near_duplicates(_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id")
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 20 words that occurred earlier."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
