@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column
@@ -131,7 +131,7 @@ def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:
         lengths = np.diff(starts)[ids]
         ends = _bounds(lengths)
         at = np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], lengths)
-        counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         text_ends = ends[_bounds(counts)].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(text_ends), pa.py_buffer(data[at])])
 

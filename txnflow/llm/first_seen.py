@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,12 +102,12 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
             ])
 
     def answer(messages: pa.Table) -> pa.Table:
-        asked = messages.filter(pa.compute.equal(messages["kind"], _ASKED))
-        rest = messages.filter(pa.compute.not_equal(messages["kind"], _ASKED))
+        asked = messages.filter(pc.equal(messages["kind"], _ASKED))
+        rest = messages.filter(pc.not_equal(messages["kind"], _ASKED))
         if not asked.num_rows:
             return rest
         prints = asked["prints"].combine_chunks().flatten().to_numpy()
-        part = np.repeat(asked["part"].to_numpy(), pa.compute.list_value_length(asked["prints"]).to_numpy())
+        part = np.repeat(asked["part"].to_numpy(), pc.list_value_length(asked["prints"]).to_numpy())
         ids = asked["ids"].combine_chunks().flatten().to_numpy() if earlier else np.zeros(len(prints), np.int64)
         places = asked["places"].combine_chunks().flatten().to_numpy()
         found, _ = _repeats(prints, ids, np.arange(len(prints)), earlier, False)
@@ -116,7 +117,7 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
         return pa.concat_tables([rest, pa.Table.from_batches([_message([(0, int(part[x[0]]), _FOUND, [], [], places[x]) for x in groups])])])
 
     def hand_out(messages: pa.Table) -> pa.Table:
-        documents = messages.filter(pa.compute.equal(messages["kind"], _DOCUMENTS)).slice(0, 1)
+        documents = messages.filter(pc.equal(messages["kind"], _DOCUMENTS)).slice(0, 1)
         places = np.unique(messages["places"].combine_chunks().flatten().to_numpy())
         rows, first = np.unique(places >> 32, return_index=True)
         lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(places)).astype(np.int32)), pa.array((places & 0xFFFFFFFF).astype(np.int32)))

@@ -15,6 +15,7 @@ from txnflow.llm.near_dedup import near_duplicates
 from txnflow.llm.quality_rules import apply_quality_rules
 from txnflow.llm.source_mix import mix_sources
 from txnflow.llm.substring_dedup import remove_repeated_passages
+from txnflow.llm.topk_search import integer_vector, top_k
 from txnflow.llm.url_filter import filter_urls
 from txnflow.session import checkpoint_root, table_path
 
@@ -94,3 +95,10 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches by inner product for every twentieth vector, among all others."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), integer_vector(F.col("embedding"), 64).alias("vector"))
+    found = top_k(vectors.where(F.col("id") % 20 == 0), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ _ANCHOR = WINDOW - _PERIOD + 1
 
 def _marks(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Positions in a block for lists of positions in its texts."""
-    counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
     return np.repeat(bounds[:-1], counts) + lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 

@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ class TextBlock:
     """Some whole texts: `data` holds their bytes, text i being data[starts[i]:starts[i + 1]]."""
 
     def __init__(self, texts: pa.Array) -> None:
-        texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
+        texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         _, offsets, data = texts.buffers()
         starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         self.data = np.frombuffer(data, np.uint8)[starts[0] : starts[-1]] if data else np.zeros(0, np.uint8)
@@ -151,7 +151,7 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def cut(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of `texts` with at most `block_bytes` each, or one longer text."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     row = 0
     while row < len(ends):
