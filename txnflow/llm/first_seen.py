@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from txnflow.llm.textblocks import TextBlock, cut, mix
 
 _ASKED, _FOUND, _DOCUMENTS = 0, 1, 2
-_MESSAGE = pa.schema({"bucket": pa.int32(), "part": pa.int64(), "kind": pa.int32(), "prints": pa.list_(pa.int64()), "ids": pa.list_(pa.int64()), "places": pa.list_(pa.int64())})
-_MESSAGE_DDL = "bucket int, part long, kind int, prints array<long>, ids array<long>, places array<long>"
+_MESSAGE = pa.schema({"bucket": pa.int32(), "part": pa.int64(), "kind": pa.int32(), "prints": pa.list_(pa.int64()), "ids": pa.list_(pa.int64()), "places": pa.list_(pa.int32())})
+_MESSAGE_DDL = "bucket int, part long, kind int, prints array<long>, ids array<long>, places array<int>"
 _ANSWER = pa.schema({"id": pa.int64(), "text_hash": pa.int64(), "places": pa.list_(pa.int32())})
 _DOCUMENTS_PER_BUCKET = 2_000
 _LEAST_BUCKETS = 256
+#: Text that a task sums up at once.
+_PART_BYTES = 8 << 20
 #: Stands for a null doc_id: such documents come last.
 NO_ID = 2**63 - 1
 
@@ -78,28 +80,33 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, hashes = (batch.column(k).to_numpy() for k in (0, 1))
-            part = int(mix(np.array([mix((ids ^ hashes).view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum()]))[0] >> np.uint64(1))
-            prints, places, rows, row = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-            for texts in cut(batch.column(2)):
-                found, text, place = extract(TextBlock(texts), batch.column(3).slice(row, len(texts)))
-                prints.append(found)
-                places.append(place)
-                rows.append(text + row)
+            row = 0
+            for texts in cut(batch.column(2), _PART_BYTES):
+                yield from ask_part(batch.slice(row, len(texts)))
                 row += len(texts)
-            prints, places, rows = map(np.concatenate, (prints, places, rows))
-            repeated, asked = _repeats(prints, ids[rows], rows, earlier, within)
-            packed = rows << 32 | places
-            yield _message([(part % buckets, part, _DOCUMENTS, hashes, ids, []), (part % buckets, part, _FOUND, [], [], packed[repeated])])
-            bucket = (prints[asked] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            asked, ends = asked[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-            yield _message([
-                (b, part, _ASKED, prints[x].view(np.int64), ids[rows[x]] if earlier else [], packed[x])
-                for b in range(buckets) if len(x := asked[ends[b] : ends[b + 1]])
-            ])
+
+    def ask_part(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, hashes = (batch.column(k).to_numpy() for k in (0, 1))
+        part = int(mix(mix((ids ^ hashes).view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum(keepdims=True))[0] >> np.uint64(1))
+        # A place in the part: its text's first byte plus the place in the text.
+        starts = TextBlock(batch.column(2)).starts
+        prints, places, rows, row = [], [], [], 0
+        for texts in cut(batch.column(2)):
+            found, text, place = extract(TextBlock(texts), batch.column(3).slice(row, len(texts)))
+            prints.append(found)
+            rows.append(text + row)
+            places.append((starts[text + row] + place).astype(np.int32))
+            row += len(texts)
+        prints, places, rows = map(np.concatenate, (prints, places, rows))
+        repeated, asked = _repeats(prints, ids[rows], rows, earlier, within)
+        yield _message([(part % buckets, part, _DOCUMENTS, hashes, ids, starts[:-1]), (part % buckets, part, _FOUND, [], [], places[repeated])])
+        bucket = (prints[asked] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        asked, ends = asked[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        yield _message([
+            (b, part, _ASKED, prints[x].view(np.int64), ids[rows[x]] if earlier else [], places[x])
+            for b in range(buckets) if len(x := asked[ends[b] : ends[b + 1]])
+        ])
 
     def answer(messages: pa.Table) -> pa.Table:
         asked = messages.filter(pc.equal(messages["kind"], _ASKED))
@@ -117,12 +124,14 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
         return pa.concat_tables([rest, pa.Table.from_batches([_message([(0, int(part[x[0]]), _FOUND, [], [], places[x]) for x in groups])])])
 
     def hand_out(messages: pa.Table) -> pa.Table:
-        documents = messages.filter(pc.equal(messages["kind"], _DOCUMENTS)).slice(0, 1)
-        places = np.unique(messages["places"].combine_chunks().flatten().to_numpy())
-        rows, first = np.unique(places >> 32, return_index=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(places)).astype(np.int32)), pa.array((places & 0xFFFFFFFF).astype(np.int32)))
-        ids, hashes = (documents[c].combine_chunks().flatten().to_numpy()[rows] for c in ("ids", "prints"))
-        return pa.Table.from_arrays([pa.array(ids), pa.array(hashes), lists], schema=_ANSWER)
+        is_documents = pc.equal(messages["kind"], _DOCUMENTS)
+        documents = messages.filter(is_documents).slice(0, 1)
+        ids, hashes, starts = (documents[c].combine_chunks().flatten().to_numpy() for c in ("ids", "prints", "places"))
+        places = np.unique(messages.filter(pc.invert(is_documents))["places"].combine_chunks().flatten().to_numpy())
+        of = np.searchsorted(starts, places, "right") - 1
+        rows, first = np.unique(of, return_index=True)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(places)).astype(np.int32)), pa.array(places - starts[of]))
+        return pa.Table.from_arrays([pa.array(ids[rows]), pa.array(hashes[rows]), lists], schema=_ANSWER)
 
     sent = docs.select("id", "text_hash", "text", (F.lit(None).cast("array<int>") if marks is None else marks).alias("marks"))
     answers = (

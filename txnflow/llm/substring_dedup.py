@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, shared_places
-from txnflow.llm.textblocks import SPACE, TextBlock, covered, group_of, struct
+from txnflow.llm.textblocks import TextBlock, covered, cut, group_of, struct
 
 WINDOW = 20
 _PERIOD, _COVER = 13, (0, 1, 3, 9)
@@ -50,7 +50,14 @@ def _windows(block: TextBlock, anchors: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 def _remove(texts: pa.Array, windows: pa.Array) -> pa.Array:
     """Each text without the words of these windows and the white space after them."""
-    block = TextBlock(texts)
+    parts, row = [], 0
+    for part in cut(texts):
+        parts.append(_remove_part(TextBlock(part), windows.slice(row, len(part))))
+        row += len(part)
+    return pa.concat_arrays(parts)
+
+
+def _remove_part(block: TextBlock, windows: pa.Array) -> pa.Array:
     starts, _ = block.words
     bounds = block.word_bounds
     gone = covered(_marks(windows, bounds), WINDOW, len(starts))
