@@ -15,7 +15,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column
@@ -125,14 +124,6 @@ def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:
     vocabulary = tuple(vocabulary)
 
     def decode(lists: pa.Array) -> pa.Array:
-        data = np.frombuffer(b"".join(vocabulary), np.uint8)
-        starts = _bounds([len(t) for t in vocabulary])
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        lengths = np.diff(starts)[ids]
-        ends = _bounds(lengths)
-        at = np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], lengths)
-        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        text_ends = ends[_bounds(counts)].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(text_ends), pa.py_buffer(data[at])])
+        return pa.array([b"".join(map(vocabulary.__getitem__, row.values.to_pylist() if row.is_valid else ())) for row in lists], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)

@@ -37,6 +37,18 @@ def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(text, F.lit("")).alias("text"))
 
 
+def part_number(ids: np.ndarray, hashes: np.ndarray) -> int:
+    """A number that names these documents in this order."""
+    rows = mix((ids ^ hashes).view(np.uint64) + np.arange(len(ids), dtype=np.uint64))
+    return int(mix(rows.sum(keepdims=True))[0] >> np.uint64(1))
+
+
+def marked(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Positions in a block for lists of positions in its texts; text i starts at bounds[i]."""
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(bounds[:-1], counts) + lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def bucket_count(docs: DataFrame) -> int:
     """Buckets for the questions; they stay small as the number of documents grows."""
     return max(_LEAST_BUCKETS, docs.count() // _DOCUMENTS_PER_BUCKET)
@@ -87,7 +99,7 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
 
     def ask_part(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, hashes = (batch.column(k).to_numpy() for k in (0, 1))
-        part = int(mix(mix((ids ^ hashes).view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum(keepdims=True))[0] >> np.uint64(1))
+        part = part_number(ids, hashes)
         # A place in the part: its text's first byte plus the place in the text.
         starts = TextBlock(batch.column(2)).starts
         prints, places, rows, row = [], [], [], 0

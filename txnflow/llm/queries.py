@@ -15,6 +15,7 @@ from txnflow.llm.near_dedup import near_duplicates
 from txnflow.llm.quality_rules import apply_quality_rules
 from txnflow.llm.source_mix import mix_sources
 from txnflow.llm.substring_dedup import remove_repeated_passages
+from txnflow.llm.suffix_dedup import remove_repeated_bytes
 from txnflow.llm.topk_search import integer_vector, top_k
 from txnflow.llm.url_filter import filter_urls
 from txnflow.session import checkpoint_root, table_path
@@ -102,3 +103,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), integer_vector(F.col("embedding"), 64).alias("vector"))
     found = top_k(vectors.where(F.col("id") % 20 == 0), vectors, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document has."""
+    left = remove_repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, shared_places
+from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, marked, shared_places
 from txnflow.llm.textblocks import TextBlock, covered, cut, group_of, struct
 
 WINDOW = 20
@@ -22,12 +21,6 @@ _PERIOD, _COVER = 13, (0, 1, 3, 9)
 _ANCHOR = WINDOW - _PERIOD + 1
 
 
-def _marks(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """Positions in a block for lists of positions in its texts."""
-    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-    return np.repeat(bounds[:-1], counts) + lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _anchors(block: TextBlock, _: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first, prints = block.word_windows(_ANCHOR)
     text = group_of(block.word_bounds)[first]
@@ -39,7 +32,7 @@ def _anchors(block: TextBlock, _: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
 def _windows(block: TextBlock, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = block.word_bounds
     near = np.zeros(bounds[-1] + _PERIOD, bool)
-    shared = _marks(anchors, bounds)
+    shared = marked(anchors, bounds)
     for shift in range(_PERIOD):
         near[np.maximum(shared - shift, 0)] = True
     first, prints = block.word_windows(WINDOW)
@@ -60,7 +53,7 @@ def _remove(texts: pa.Array, windows: pa.Array) -> pa.Array:
 def _remove_part(block: TextBlock, windows: pa.Array) -> pa.Array:
     starts, _ = block.words
     bounds = block.word_bounds
-    gone = covered(_marks(windows, bounds), WINDOW, len(starts))
+    gone = covered(marked(windows, bounds), WINDOW, len(starts))
     # A word with the white space up to the next word; what precedes the first word stays.
     word = np.cumsum(np.bincount(starts, minlength=len(block.data))[: len(block.data)]) - 1
     text = group_of(block.starts)
