@@ -124,6 +124,13 @@ def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:
     vocabulary = tuple(vocabulary)
 
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(vocabulary.__getitem__, row.values.to_pylist() if row.is_valid else ())) for row in lists], pa.binary())
+        data = np.frombuffer(b"".join(vocabulary), np.uint8)
+        starts = _bounds([len(t) for t in vocabulary])
+        sizes, texts = np.diff(starts), []
+        for row in lists:
+            ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+            ends = np.cumsum(sizes[ids])
+            texts.append(data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[ids] - ends + sizes[ids], sizes[ids])].tobytes())
+        return pa.array(texts, pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
