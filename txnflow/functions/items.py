@@ -18,8 +18,9 @@ def _col(c: Column | str) -> Column:
 
 
 def product_names(items: Column | str) -> Column:
-    """Non-null product names joined by ',' in item order; '' when there are none."""
-    return F.array_join(_col(items).getField("product_name"), ",")
+    """Non-null product names joined by ',' in item order; null when there are none."""
+    names = _col(items).getField("product_name")
+    return F.when(F.exists(names, lambda name: name.isNotNull()), F.array_join(names, ","))
 
 
 def item_price_total(items: Column | str) -> Column:

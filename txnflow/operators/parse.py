@@ -27,6 +27,7 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED_COLUMN,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 # Columns of a record that travel with its parsed message.
@@ -83,6 +84,10 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     is_object = m.isNotNull() & F.when(
         m.getField(MALFORMED_COLUMN).isNull(), F.lit(True)
     ).otherwise(F.json_object_keys("payload").isNotNull())
+    # The reader stops after the first value. As the only element of a list, a
+    # payload with more text or a second object behind it is no longer valid.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = is_object & alone & F.col("payload").rlike(r"\}\s*$")
     fields = []
     for name in MESSAGE_FIELDS:
         c = m.getField(name)

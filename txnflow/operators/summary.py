@@ -51,26 +51,30 @@ def with_message_measures(headers: DataFrame) -> DataFrame:
     ).drop("transaction_items")
 
 
+def _message_rows(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per valid message; products_list is null if no item has a name."""
+    return with_message_measures(summary_header(valid_messages(messages), keep))
+
+
 def message_summary(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per valid message: its 18 cleaned header columns and its own measures.
 
     Needs no shuffle and no state; summing these rows by header gives the
-    transaction summary.
+    transaction summary. products_list is empty if no item has a name.
     """
-    keep = ["partition", "offset"] if keep is None else keep
-    return with_message_measures(summary_header(valid_messages(messages), keep))
+    rows = _message_rows(messages, ["partition", "offset"] if keep is None else keep)
+    return rows.withColumn("products_list", F.coalesce("products_list", F.lit("")))
 
 
 def merged_measures(ordered: bool = True) -> list[Column]:
     """Aggregations that merge per-message measures into one group's measures.
 
-    Empty per-message name lists are skipped so that joining never adds an empty
-    piece. With ``ordered`` the pieces are sorted, so the text does not depend on
+    Messages without a name are skipped; an empty name is a name. With ``ordered`` the pieces are sorted, so the text does not depend on
     arrival order; that suits small groups (one transaction). For groups that can be
     huge (a settlement account) the sort is skipped: the names are the same as a
     multiset and no single task has to sort the account's whole list.
     """
-    names = F.collect_list(F.nullif(F.col("products_list"), F.lit("")))
+    names = F.collect_list("products_list")
     if ordered:
         names = F.array_sort(names)
     return [
@@ -101,7 +105,7 @@ def record_summaries(messages: DataFrame, keep: list[str], record_copies: bool)
     distinct hashes whole rows, so copies of a hot message still spread by offset.
     """
     position = ["partition", "offset"]
-    rows = message_summary(messages, list(dict.fromkeys(keep + (position if record_copies else []))))
+    rows = _message_rows(messages, list(dict.fromkeys(keep + (position if record_copies else []))))
     if record_copies:
         rows = rows.distinct()
         rows = rows.drop(*[c for c in position if c not in keep])

@@ -270,6 +270,7 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("emptyValue", _EMPTY_MARK)
+        .option("lineSep", "\n")
         .csv(path)
     )
     return raw.select(
