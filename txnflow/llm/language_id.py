@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.crf import Crf, fit, training_rows
-from txnflow.llm.textblocks import TextBlock, group_of, struct, text_function
+from txnflow.llm.textblocks import TextBlock, cut, struct, text_function
 
 _TABLE = 1 << 18
 #: Words taken from one text before the training data goes on with another, so that the model sees languages change.
@@ -53,14 +53,15 @@ def train_language_model(docs: DataFrame, rows: int = 3_000) -> Crf:
     if sample.empty:
         raise ValueError("no document with a text and a language to learn from")
     names, labels = np.unique(sample["label"].to_numpy(str), return_inverse=True)
-    block = _letters(TextBlock(pa.array(sample["text"])))
-    text = group_of(block.word_bounds)
+    parts = [(_features(b), np.diff(b.word_bounds)) for b in (_letters(TextBlock(part)) for part in cut(pa.array(sample["text"])))]
+    features, sizes = (np.concatenate(x) for x in zip(*parts))
+    text = np.repeat(np.arange(len(sizes)), sizes)
     stretch = np.flatnonzero(np.diff(text, prepend=-1) | (np.arange(len(text)) % _STRETCH == 0))
     order = np.random.default_rng(3).permutation(len(stretch))
     ends = np.append(stretch[1:], len(text))
     words = np.concatenate([np.zeros(0, int), *(np.arange(stretch[i], ends[i]) for i in order)])
     bounds = np.unique(np.append(np.arange(0, len(words), 500), len(words)))
-    return fit(_features(block)[words], labels[text[words]], bounds, names.tolist(), _TABLE)
+    return fit(features[words], labels[text[words]], bounds, names.tolist(), _TABLE)
 
 
 def identify_language(text: Column, model: Crf) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from txnflow.llm.crf import Crf, fit, training_rows
-from txnflow.llm.textblocks import SPACE, TextBlock, group_of, mix, sums, text_function
+from txnflow.llm.textblocks import SPACE, TextBlock, cut, group_of, mix, sums, text_function
 
 _BINS = 12
 _ASCII = np.arange(256)
@@ -91,12 +91,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = 4_000) -
     sample = training_rows(docs, labels, rows).toPandas()
     if sample.empty:
         raise ValueError("no labelled document with a text to learn from")
-    block = TextBlock(pa.array(sample["text"]))
-    features, _, bounds = _lines(block)
+    texts = pa.array(sample["text"])
+    parts = [(features, np.diff(bounds)) for features, _, bounds in (_lines(TextBlock(part)) for part in cut(texts))]
+    features, sizes = (np.concatenate(x) for x in zip(*parts))
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
     good = sample["label"].to_numpy(int)
     lines = fit(features, good[group_of(bounds)], bounds, [0, 1], _TABLE, epochs=12, batch=2_000)
     model = QualityModel(lines, 1.0, 0.0)
-    return QualityModel(lines, *_logistic_curve(model.good_share(block), good))
+    shares = np.concatenate([model.good_share(TextBlock(part)) for part in cut(texts)])
+    return QualityModel(lines, *_logistic_curve(shares, good))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
