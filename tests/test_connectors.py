@@ -28,12 +28,3 @@ def test_json_sink_needs_a_target():
     except ValueError:
         return
     raise AssertionError("expected a ValueError")
-
-
-def test_spread_records_only_when_splits_are_few(spark):
-    from txnflow.sources.topic import spread_records
-
-    one = spark.range(100).coalesce(1)
-    assert spread_records(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread_records(many, 4).rdd.getNumPartitions() == 6

@@ -34,6 +34,7 @@ from txnflow.operators.serving import (
     serving_rejects,
 )
 from txnflow.operators.summary import (
+    account_products,
     account_summary,
     account_summary_dedup,
     distinct_messages,
@@ -52,6 +53,7 @@ from txnflow.operators.totals import (
 )
 
 __all__ = [
+    "account_products",
     "account_summary",
     "account_summary_dedup",
     "category_totals",

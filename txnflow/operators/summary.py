@@ -133,6 +133,36 @@ def account_summary(messages: DataFrame, record_copies: bool = False) -> DataFra
     return summarize(per_message, ["account_number"], ordered=False).select("account_number", *MEASURES)
 
 
+def account_products(messages: DataFrame, record_copies: bool = False) -> DataFrame:
+    """Per account and product name: items bought, money spent and quantity.
+
+    Covers all items of valid messages. Null is a group of its own in either column, and a
+    null list element counts as an item without a name. A settlement account gets a row per
+    product, so no value grows with its number of messages. Set ``record_copies`` when
+    ``messages`` may repeat a record (an archive mirror).
+    """
+    bought = F.transform(
+        "transaction_items",
+        lambda item: F.struct(
+            item.getField("product_name").alias("product_name"),
+            item.getField("quantity").alias("quantity"),
+            (item.getField("unit_price") * item.getField("quantity")).cast(TOTAL).alias("spent"),
+        ),
+    )
+    rows = valid_messages(messages).select("partition", "offset", "account_number", bought.alias("bought"))
+    if record_copies:
+        rows = rows.distinct()
+    return (
+        rows.select("account_number", F.explode("bought").alias("item"))
+        .groupBy("account_number", F.col("item.product_name").alias("product_name"))
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("item.spent").cast(TOTAL).alias("total_price_spent"),
+            F.sum("item.quantity").cast("bigint").alias("total_quantity_bought"),
+        )
+    )
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One record per distinct parsed message: equal in all 15 fields, items in order.
 

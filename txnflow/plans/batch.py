@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnflow import operators as op
+from txnflow.operators.summary import LATEST
 from txnflow.schema import MESSAGE_FIELDS, SERVING_COLUMNS
-from txnflow.session import table_path
-from txnflow.sources.topic import distinct_records, read_topic_mirror, spread_records
+from txnflow.session import job_folder, table_path
+from txnflow.sources.serving import ORDER, KeyedTable
+from txnflow.sources.topic import distinct_records, read_topic_mirror
 
 # ---------------------------------------------------------------- inputs
 
@@ -32,7 +34,7 @@ def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived row parsed, copies of a record included; jobs drop copies on their output."""
     raw = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
-    return op.parse_records(spread_records(raw))
+    return op.parse_records(raw)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def archived_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     so raw payloads are never shuffled.
     """
     raw = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
-    return op.parse_messages(spread_records(raw))
+    return op.parse_messages(raw)
 
 
 def serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +138,11 @@ def account_summary_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.account_summary_dedup(archived_messages(spark, tables_dir))
 
 
+def account_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and product: how often it was bought, money spent and quantity."""
+    return op.account_products(archived_messages(spark, tables_dir), record_copies=True)
+
+
 def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per (merchant, transaction date, amount, transaction id)."""
     return op.dedup_transactions(transaction_summary(spark, tables_dir))
@@ -196,6 +203,22 @@ def rebuild_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_winners(spark, tables_dir).select(*SERVING_COLUMNS)
 
 
+def compact_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table with all changes of earlier micro-batches folded into one snapshot.
+
+    Changed rows keep the position of their newest record (the ``latest_`` columns).
+    """
+    table = KeyedTable(
+        spark,
+        job_folder(spark, "compact_serving_table"),
+        order=["latest_timestamp", "latest_partition", "latest_offset"],
+    )
+    table.replace(serving_table(spark, tables_dir))
+    table.load_changes(spark.read.parquet(table_path(tables_dir, "serving_changes")))
+    table.compact()
+    return table.read(with_order=True)
+
+
 def reconcile_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id, whether the serving table holds what the topic says it should."""
     return op.reconcile(serving_table(spark, tables_dir), topic_winners(spark, tables_dir))
@@ -288,14 +311,6 @@ def produce_transaction_messages(spark: SparkSession, tables_dir: str) -> DataFr
     return op.encode_messages(pending_messages(spark, tables_dir, keep_account_number=True))
 
 
-def stream_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded records of the whole topic, as the stream reader exposes them."""
-    from txnflow.sources.topic import decode_records
-
-    return decode_records(topic_records(spark, tables_dir))
-
-
-
 # ---------------------------------------------------------------- persisted jobs
 
 
@@ -317,21 +332,20 @@ def write_serving_rejects(spark: SparkSession, tables_dir: str, path: str) -> No
 def write_merged_serving_table(spark: SparkSession, tables_dir: str, table_root: str, quarantine: str) -> int:
     """Merge the whole topic into the serving table and publish it as a new snapshot.
 
-    The snapshot becomes visible to ``KeyedTable.read`` only once fully written.
+    The snapshot becomes visible to ``KeyedTable.read`` only once fully written. It keeps
+    each row's record position, so a live job that continues on it lets no older record win.
     Rerunning writes an equal snapshot. Returns the new snapshot's version.
     """
-    from txnflow.sources.serving import KeyedTable
-
     write_serving_rejects(spark, tables_dir, quarantine)
-    return KeyedTable(spark, table_root).replace(merge_into_serving_table(spark, tables_dir))
+    merged = op.merge_into_serving(serving_table(spark, tables_dir), topic_winners(spark, tables_dir), keep_latest=True)
+    return KeyedTable(spark, table_root).replace(merged.withColumnRenamed(LATEST, ORDER))
 
 
 def write_rebuilt_serving_table(spark: SparkSession, tables_dir: str, table_root: str, quarantine: str) -> int:
     """Replace the serving table's contents with a rebuild from the topic alone, in one visible step."""
-    from txnflow.sources.serving import KeyedTable
-
     write_serving_rejects(spark, tables_dir, quarantine)
-    return KeyedTable(spark, table_root).replace(rebuild_serving_table(spark, tables_dir))
+    rebuilt = topic_winners(spark, tables_dir).select(*SERVING_COLUMNS, F.col(LATEST).alias(ORDER))
+    return KeyedTable(spark, table_root).replace(rebuilt)
 
 
 def publish_pending_messages(

@@ -11,7 +11,7 @@ session's checkpoint folder, one new folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,42 +30,27 @@ from txnflow.streaming.sinks import (
     wait,
 )
 
-# Cap on the records of one micro-batch when replaying the mirror; it changes the
-# number of batches, never the final result.
-RECORDS_PER_BATCH = 20000
-# Smallest replay file worth a task of its own.
-MIN_RECORDS_PER_FILE = 2500
+# Input of one micro-batch per core, when no other cap is given. The batches grow with the
+# cluster; the results of these jobs don't depend on them.
+BYTES_PER_CORE = 256 << 20
 
 
-def replay_shape(spark: SparkSession, records_per_batch: int) -> tuple[int, int]:
-    """(records per file, files per batch) for a per-batch cap.
+def _replayed(spark: SparkSession, tables_dir: str, name: str, records_per_batch: int | None):
+    """A job's folder, and the topic mirror as a stream of micro-batches.
 
-    A batch reads up to one file per core, so parsing runs in parallel within a
-    batch, but no file is made smaller than ``MIN_RECORDS_PER_FILE`` records (a
-    large cluster with a small cap would otherwise write many tiny files). The
-    files are sized so that a batch holds at most ``records_per_batch`` records.
+    ``records_per_batch`` caps the records of a micro-batch, as an intake cap does for a live topic.
     """
-    cap = int(records_per_batch)
-    files = max(1, min(spark.sparkContext.defaultParallelism, cap // MIN_RECORDS_PER_FILE))
-    return max(1, -(-cap // files)), files
-
-
-def stage_replay(spark: SparkSession, tables_dir: str, work: str, records_per_file: int) -> str:
-    """Write the topic mirror as replay files under ``work``; returns their folder."""
-    path = f"{work}/replay"
-    write_replay_files(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")), path, records_per_file)
-    return path
-
-
-def _replayed(spark: SparkSession, tables_dir: str, name: str, records_per_batch: int):
     work = job_folder(spark, name)
-    per_file, files_per_batch = replay_shape(spark, records_per_batch)
-    replay = stage_replay(spark, tables_dir, work, per_file)
-    return work, read_replay_stream(spark, replay, files_per_batch)
+    replay = f"{work}/replay"
+    write_replay_files(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")), replay, records_per_batch)
+    if records_per_batch:
+        return work, read_replay_stream(spark, replay, files_per_batch=1)
+    size = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return work, read_replay_stream(spark, replay, bytes_per_batch=size)
 
 
 def stream_ingest(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Every topic record once, as decoded text, through an append-mode file sink."""
     work, records = _replayed(spark, tables_dir, "stream_ingest", records_per_batch)
@@ -82,7 +67,7 @@ def _changelog_job(spark, tables_dir, name, build, keys, records_per_batch) -> D
 
 
 def stream_transaction_summary(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Incremental transaction summary in update mode; the last emitted row per header group."""
     out = _changelog_job(
@@ -93,7 +78,7 @@ def stream_transaction_summary(
 
 
 def stream_account_summary(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Incremental per-account summary in update mode; the last emitted row per account."""
     out = _changelog_job(
@@ -103,8 +88,18 @@ def stream_account_summary(
     return out.select("account_number", *MEASURES)
 
 
+def stream_account_products(
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
+    """Purchases per account and product, kept up to date; the last emitted row per pair."""
+    return _changelog_job(
+        spark, tables_dir, "stream_account_products", sq.account_products, ["account_number", "product_name"],
+        records_per_batch,
+    )
+
+
 def stream_category_totals(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Category totals over the deduplicated stream; the last emitted row per category."""
     out = _changelog_job(
@@ -115,7 +110,7 @@ def stream_category_totals(
 
 
 def stream_merchant_totals(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Merchant totals over the deduplicated stream; the last emitted row per merchant."""
     out = _changelog_job(
@@ -133,41 +128,60 @@ def _append_job(spark, tables_dir, name, stream, records_per_batch) -> DataFrame
 
 
 def stream_message_summary(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Stateless per-message summaries, each emitted once in append mode."""
     return _append_job(spark, tables_dir, "stream_message_summary", sq.message_summary, records_per_batch)
 
 
 def stream_validate_messages(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Quarantine rejected records with their reason as the stream reads them (append mode)."""
     return _append_job(spark, tables_dir, "stream_validate_messages", sq.quarantine, records_per_batch)
 
 
 def stream_dedup(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """First message per (merchant, date, amount, id), with unbounded dedup state."""
     out = _append_job(spark, tables_dir, "stream_dedup", sq.dedup, records_per_batch)
     return out.select("merchant_name", "transaction_date", "amount", "transaction_id", "partition", "offset")
 
 
-def stream_late_data(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
-) -> DataFrame:
+def _by_arrival(spark, tables_dir, name, build, period_days: int) -> DataFrame:
+    """Run a watermarked append-mode query over the topic in order of arrival.
+
+    What a watermark drops depends on what arrived before. So each period of ``period_days``
+    is one micro-batch: its records join the replay folder, and the query continues from its
+    checkpoint. The result thus depends on the period alone, not on file order or size.
+    """
+    work = job_folder(spark, name)
+    topic = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
+    period = F.floor(F.unix_seconds("timestamp") / (period_days * 86400))
+    first, last = topic.agg(F.min(period), F.max(period)).first()
+    topic.limit(0).write.parquet(f"{work}/replay")
+    for number in range(first, last + 1) if first is not None else [0]:
+        write_replay_files(topic.where(_within(number, period_days)), f"{work}/replay", mode="append")
+        stream = build(read_replay_stream(spark, f"{work}/replay"))
+        wait(start(stream, f"{work}/checkpoint", "append", None, fmt="parquet", path=f"{work}/out"))
+    return spark.read.schema(stream.schema).parquet(f"{work}/out")
+
+
+def _within(number: int, period_days: int) -> Column:
+    """Whether a record arrived in this period since 1970; a plain range, so that scans can skip the rest."""
+    begin, end = (F.timestamp_seconds(F.lit(n * period_days * 86400)) for n in (number, number + 1))
+    return (F.col("timestamp") >= begin) & (F.col("timestamp") < end)
+
+
+def stream_late_data(spark: SparkSession, tables_dir: str, period_days: int = 7) -> DataFrame:
     """Message summaries that a one-day event-time watermark on transaction date lets through."""
-    return _append_job(spark, tables_dir, "stream_late_data", sq.late_data, records_per_batch)
+    return _by_arrival(spark, tables_dir, "stream_late_data", sq.late_data, period_days)
 
 
-def stream_daily_account_stats(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
-) -> DataFrame:
+def stream_daily_account_stats(spark: SparkSession, tables_dir: str, period_days: int = 7) -> DataFrame:
     """Daily per-account stats over deduplicated messages, windows emitted as the watermark closes them."""
-    return _append_job(
-        spark, tables_dir, "stream_daily_account_stats", sq.daily_account_stats, records_per_batch
-    )
+    return _by_arrival(spark, tables_dir, "stream_daily_account_stats", sq.daily_account_stats, period_days)
 
 
 # ---------------------------------------------------------------- the live job
@@ -179,14 +193,14 @@ def start_consume_job(
     quarantine: str,
     checkpoint: str,
     trigger: str | None = "10 seconds",
-    compact_every: int | None = None,
+    compact_every: int | None = 100,
 ) -> StreamingQuery:
     """Start the live job: summarise the topic stream and upsert it into the serving table.
 
     ``records`` is the topic stream (Kafka or a replay). Returns the running query;
     call ``awaitTermination`` on it to block until it is stopped. Errors in a batch
-    stop the query and are raised by ``wait``. With ``compact_every``, the table's
-    changes are folded into a new snapshot every that many micro-batches.
+    stop the query and are raised by ``wait``. The table's changes are folded
+    into a new snapshot every ``compact_every`` micro-batches; None never does so.
     """
     return start(
         sq.transaction_summary(records),
@@ -200,8 +214,8 @@ def start_consume_job(
 def consume_to_serving_table(
     spark: SparkSession,
     tables_dir: str,
-    records_per_batch: int = RECORDS_PER_BATCH,
-    compact_every: int | None = None,
+    records_per_batch: int | None = None,
+    compact_every: int | None = 100,
 ) -> DataFrame:
     """Run the live job over the whole topic, starting from the current serving table."""
     work, records = _replayed(spark, tables_dir, "consume_to_serving_table", records_per_batch)
@@ -215,11 +229,29 @@ def consume_to_serving_table(
     return table.read().select(*SERVING_COLUMNS)
 
 
+def restart_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live job over the first half of the topic, stop it, and restart it for the rest.
+
+    The restarted job continues from its checkpoint. The serving table ends up as if the job
+    had never stopped.
+    """
+    work = job_folder(spark, "restart_from_checkpoint")
+    topic = read_topic_mirror(spark, table_path(tables_dir, "txn_topic"))
+    middle = F.lit(topic.agg(F.percentile_approx("timestamp", 0.5)).first()[0])
+    table = KeyedTable(spark, f"{work}/serving")
+    table.replace(serving_table(spark, tables_dir))
+    for part in (topic.where(F.col("timestamp") < middle), topic.where(~F.coalesce(F.col("timestamp") < middle, F.lit(False)))):
+        write_replay_files(part, f"{work}/replay", mode="append")
+        stream = read_replay_stream(spark, f"{work}/replay")
+        wait(start_consume_job(stream, table, f"{work}/quarantine", f"{work}/checkpoint", trigger=None))
+    return table.read().select(*SERVING_COLUMNS)
+
+
 # ---------------------------------------------------------------- other sinks
 
 
 def publish_summary_topic(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Publish the changing transaction summary as JSON; read it back as the latest version per header."""
     work, records = _replayed(spark, tables_dir, "publish_summary_topic", records_per_batch)
@@ -250,7 +282,7 @@ _EMPTY_MARK = "\u0001"
 
 
 def export_summary_csv(
-    spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH
+    spark: SparkSession, tables_dir: str, records_per_batch: int | None = None
 ) -> DataFrame:
     """Append per-message summaries to header-less CSV files; read the folder back."""
     work, records = _replayed(spark, tables_dir, "export_summary_csv", records_per_batch)

@@ -34,23 +34,6 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def spread_records(records: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread records over at least ``min_partitions`` tasks when the input has fewer splits.
-
-    Parsing is the costly per-record step. A small archive stored as a single
-    Parquet row group is read by one task; a round-robin repartition then lets
-    every core parse. Archives with enough splits are left as they are, so large
-    inputs are never shuffled just to parse them.
-    """
-    spark = records.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    try:
-        splits = records.rdd.getNumPartitions()
-    except Exception:
-        return records
-    return records.repartition(wanted) if splits < wanted else records
-
-
 def kafka_options(
     bootstrap_servers: str,
     topic: str,
@@ -88,38 +71,36 @@ def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) ->
     return spark.read.format("kafka").options(**opts).load()
 
 
-def read_replay_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_replay_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The topic as a stream from a folder of replay files (see ``write_replay_files``).
 
-    Each micro-batch takes at most ``files_per_batch`` files, so the records per
-    batch are capped by the file size the replay was written with.
+    Each micro-batch takes at most ``files_per_batch`` files or about ``bytes_per_batch``
+    bytes; give one of them at most. Without either, it takes all files that are there.
     """
-    return (
-        spark.readStream.schema(TOPIC_RECORD_TYPE)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .parquet(path)
-    )
+    stream = spark.readStream.schema(TOPIC_RECORD_TYPE)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", int(files_per_batch))
+    if bytes_per_batch:
+        stream = stream.option("maxBytesPerTrigger", int(bytes_per_batch))
+    return stream.parquet(path)
 
 
-def write_replay_files(records: DataFrame, path: str, records_per_file: int, mode: str = "errorifexists") -> None:
-    """Stage a topic mirror as replay files of at most ``records_per_file`` records.
+def write_replay_files(
+    records: DataFrame, path: str, records_per_file: int | None = None, mode: str = "errorifexists"
+) -> None:
+    """Stage a topic mirror as replay files, of at most ``records_per_file`` records if given.
 
     Copies of a record are removed first, so the stream over the files sees each
-    (partition, offset) once without keeping per-record state. Files are written in
-    (partition, offset) order. With ``mode="append"`` later records join an
-    existing replay folder, as new arrivals for a running or restarted stream.
+    (partition, offset) once without keeping per-record state. With ``mode="append"``
+    later records join an existing replay folder, as new arrivals for a running or
+    restarted stream.
     """
-    # Size the ranges from the row count (a footer-only count for Parquet) so each
-    # file holds close to ``records_per_file`` records; the writer caps it exactly.
-    files = max(1, -(-records.count() // int(records_per_file)))
-    (
-        distinct_records(records)
-        .repartitionByRange(files, "partition", "offset")
-        .sortWithinPartitions("partition", "offset")
-        .write.option("maxRecordsPerFile", int(records_per_file))
-        .mode(mode)
-        .parquet(path)
-    )
+    writer = distinct_records(records).write.mode(mode)
+    if records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(records_per_file))
+    writer.parquet(path)
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ def account_summary(records: DataFrame) -> DataFrame:
     return op.account_summary(messages(records))
 
 
+def account_products(records: DataFrame) -> DataFrame:
+    """Items, spend and quantity per account and product, for update mode; one small state row per pair."""
+    return op.account_products(messages(records))
+
+
 def cleaned_messages(records: DataFrame) -> DataFrame:
     """Valid messages with transaction_date as a UTC timestamp and money defaults applied."""
     return op.fill_defaults(op.coerce_types(op.valid_messages(messages(records))))

@@ -43,7 +43,7 @@ class ServingUpsertSink:
     depend on batch boundaries.
     """
 
-    def __init__(self, table: KeyedTable, quarantine: str, compact_every: int | None = None):
+    def __init__(self, table: KeyedTable, quarantine: str, compact_every: int | None = 100):
         self.table = table
         self.quarantine = quarantine.rstrip("/")
         self.compact_every = compact_every
@@ -62,7 +62,7 @@ class ServingUpsertSink:
         # table. A replay of this batch after the fold rewrites rows the snapshot
         # already holds, so the table stays the same.
         if self.compact_every and (int(batch_id) + 1) % int(self.compact_every) == 0:
-            self.table.compact()
+            self.table.compact(keep=1)
 
 
 class JsonTopicSink:
