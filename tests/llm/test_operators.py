@@ -206,3 +206,14 @@ def test_empty_tables(documents):
     for operator in (substring_dedup.remove_repeated_passages, suffix_dedup.remove_repeated_bytes, near_dedup.near_duplicates, near_dedup.drop_near_duplicates,
                      source_mix.mix_sources, quality_rules.apply_quality_rules):
         assert operator(none).count() == 0
+
+
+def test_near_copies_meet_in_a_bucket_of_many_unlike_texts(spark):
+    """Forty pairs of equal sketches share one bucket; each text finds its partner there."""
+    from txnflow.llm.near_dedup import COORDINATES, _links
+
+    rng = np.random.default_rng(5)
+    sketches = [rng.integers(0, 256, COORDINATES, np.uint8).tobytes() for _ in range(40)]
+    texts = [(k, [7], sketches[k % 40]) for k in range(80)]
+    found = _links(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
+    assert {(min(r), max(r)) for r in found} == {(k, k + 40) for k in range(40)}

@@ -8,12 +8,15 @@ fill k coordinates, however long the text is, so the time limit shrinks as texts
 
 Texts that agree in a whole band of coordinates meet in a bucket. There each one is compared
 with one leader, the text that meets the most others in all its buckets. Those that are unlike
-it meet again under the next leader. A bucket of any size thus takes work in proportion to its
-rows and never forms all pairs.
+it meet again under the next leader, until none is left. A large group of near copies thus
+takes work in proportion to its rows. A bucket whose texts stay unlike gets more and more
+leaders at once, so that it is done after few rounds.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +28,8 @@ from txnflow.llm.textblocks import TextBlock, group_of, mix, struct, text_functi
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 30, 8
 COORDINATES = BANDS * BAND_ROWS
-#: Leaders that a text meets in each of its buckets.
-ROUNDS = 4
+#: Rounds with one leader in each bucket; from then on their number doubles each round.
+SINGLE_ROUNDS = 4
 #: Darts that leave about one text in eight with an empty coordinate; such texts get more.
 _DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 _STEP = 32
@@ -121,20 +124,23 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     central = members.groupBy("kind").agg(F.sum("n").alias("weight"))
     members = members.join(central, "kind").select("kind", "band", "key", "weight")
     found = texts.select(F.col("kind").alias("a"), F.col("kind").alias("b")).limit(0)
-    for _ in range(ROUNDS):
-        leaders = members.groupBy("band", "key").agg(F.max(F.struct("weight", "kind")).alias("top"))
+    for done in count():
+        slot = F.pmod(F.xxhash64("kind"), F.lit(2 ** max(0, done - SINGLE_ROUNDS + 1)))
+        leaders = members.groupBy("band", "key", slot.alias("slot")).agg(F.max(F.struct("weight", "kind")).alias("top"))
         leaders = leaders.select("band", "key", F.col("top.kind").alias("leader")).checkpoint()
-        members = members.join(leaders, ["band", "key"]).where(F.col("kind") != F.col("leader")).checkpoint()
-        if members.isEmpty():
-            break
-        pairs = members.select("kind", "leader").distinct()
+        met = members.join(leaders, ["band", "key"]).checkpoint()
+        pairs = met.where(F.col("kind") != F.col("leader")).select("kind", "leader").distinct()
         pairs = pairs.join(sketches, "kind").join(sketches.select(F.col("kind").alias("leader"), F.col("sketch").alias("other")), "leader")
         # The estimate has a standard error of sqrt(s * (1 - s) / COORDINATES); one of them is allowed for.
         least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
         alike = F.arrow_udf(_agreement, "double")(F.col("sketch"), F.col("other")) >= least
         pairs = pairs.select("kind", "leader", alike.alias("alike")).checkpoint()
         found = found.union(pairs.where("alike").select(F.col("kind").alias("a"), F.col("leader").alias("b")))
-        members = members.join(pairs.where("not alike"), ["kind", "leader"], "left_semi").select("kind", "band", "key", "weight")
+        # A text stays in a bucket if it is unlike all leaders there and none itself.
+        judged = met.join(pairs, ["kind", "leader"], "left").groupBy("kind", "band", "key", "weight")
+        members = judged.agg(F.bool_or(F.coalesce("alike", F.lit(True))).alias("leaves")).where("not leaves").drop("leaves").checkpoint()
+        if members.isEmpty():
+            break
     return found
 
 
@@ -147,8 +153,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
     are. A text under five words only matches equal ones. Null texts and texts without a word
     are classes of their own, with their own doc_id. Repeated rows are all returned.
     Both the estimate and the banding err at the limit: a pair at exactly 0.8 has a chance of
-    over 0.99 to meet in a band, and is then measured to within 0.03. In a bucket of more than
-    `ROUNDS` + 1 different texts, two that are both unlike all its leaders are not compared.
+    over 0.99 to meet in a band, and is then measured to within 0.03. A text that is like a
+    leader is not compared with the rest of that bucket.
     """
     signed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sign(F.col(text)).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
