@@ -213,7 +213,7 @@ def test_near_copies_meet_in_a_bucket_of_many_unlike_texts(spark):
     from txnflow.llm.near_dedup import COORDINATES, _links
 
     rng = np.random.default_rng(5)
-    sketches = [rng.integers(0, 256, COORDINATES, np.uint8).tobytes() for _ in range(40)]
+    sketches = [rng.integers(0, 256, near_dedup.COORDINATES, np.uint8).tobytes() for _ in range(40)]
     texts = [(k, [7], sketches[k % 40]) for k in range(80)]
-    found = _links(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
+    found = near_dedup._links(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
     assert {(min(r), max(r)) for r in found} == {(k, k + 40) for k in range(40)}
