@@ -210,8 +210,6 @@ def test_empty_tables(documents):
 
 def test_near_copies_meet_in_a_bucket_of_many_unlike_texts(spark):
     """Forty pairs of equal sketches share one bucket; each text finds its partner there."""
-    from txnflow.llm.near_dedup import COORDINATES, _links
-
     rng = np.random.default_rng(5)
     sketches = [rng.integers(0, 256, near_dedup.COORDINATES, np.uint8).tobytes() for _ in range(40)]
     texts = [(k, [7], sketches[k % 40]) for k in range(80)]
