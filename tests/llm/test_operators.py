@@ -213,5 +213,17 @@ def test_near_copies_meet_in_a_bucket_of_many_unlike_texts(spark):
     rng = np.random.default_rng(5)
     sketches = [rng.integers(0, 256, near_dedup.COORDINATES, np.uint8).tobytes() for _ in range(40)]
     texts = [(k, [7], sketches[k % 40]) for k in range(80)]
-    found = near_dedup._links(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
-    assert {(min(r), max(r)) for r in found} == {(k, k + 40) for k in range(40)}
+    found = near_dedup._classes(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
+    assert {(r.root, r.node) for r in found} == {(k, k + 40) for k in range(40)}
+
+
+def test_text_like_a_follower_but_unlike_the_leader_joins_the_class(spark):
+    """The leader of the bucket is the greatest number, 9; text 3 is only like text 5, and text 4 is like none."""
+    leader = np.arange(near_dedup.COORDINATES, dtype=np.uint8)
+    follower, stray, other = leader.copy(), leader.copy(), leader.copy()
+    follower[:36] += 100
+    stray[:72] += 100
+    other[80:160] += 100
+    texts = [(9, [7], leader.tobytes()), (5, [7], follower.tobytes()), (3, [7], stray.tobytes()), (4, [7], other.tobytes())]
+    found = near_dedup._classes(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
+    assert {(r.node, r.root) for r in found} == {(9, 3), (5, 3)}

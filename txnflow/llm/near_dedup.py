@@ -8,13 +8,15 @@ fill k coordinates, however long the text is, so the time limit shrinks as texts
 
 Texts that agree in a whole band of coordinates meet in a bucket. There each one is compared
 with one leader, the text that meets the most others in all its buckets. Those that are unlike
-it meet again under the next leader, until none is left. A large group of near copies thus
-takes work in proportion to its rows. A bucket whose texts stay unlike gets more and more
-leaders at once, so that it is done after few rounds.
+it meet again under the next leader. A large group of near copies thus takes work in proportion
+to its rows. After some rounds, the few texts left in a bucket are compared with more and more
+leaders at once, until each has been one. At last, texts unlike a leader are compared with
+those like it, unless they are in one class already, so that no link between classes is lost.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -33,6 +35,9 @@ SINGLE_ROUNDS = 4
 #: Darts that leave about one text in eight with an empty coordinate; such texts get more.
 _DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 _STEP = 32
+#: Followers of a leader are tried in two goes: 64 of 4,096, then the others.
+_TRIED = (64, 4096)
+_ROUNDING = 1e-9
 
 
 def _cells(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -115,33 +120,66 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
-def _links(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of kinds that are alike, enough of them to connect each class."""
+def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of kinds with their estimated similarity, `alike`."""
+    pairs = pairs.distinct().join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
+    pairs = pairs.join(sketches.select(F.col("kind").alias("b"), F.col("sketch").alias("right")), "b")
+    return pairs.select("a", "b", F.arrow_udf(_agreement, "double")("left", "right").alias("alike")).checkpoint()
+
+
+def _classes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Rows (node, root) of the kinds that belong to the class of another one."""
+    # The estimate has a standard error of sqrt(s * (1 - s) / COORDINATES); one of them is allowed for.
+    least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
     sketches = texts.select("kind", "sketch")
     members = texts.select("kind", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     members = members.join(shared, ["band", "key"]).checkpoint()
     central = members.groupBy("kind").agg(F.sum("n").alias("weight"))
     members = members.join(central, "kind").select("kind", "band", "key", "weight")
-    found = texts.select(F.col("kind").alias("a"), F.col("kind").alias("b")).limit(0)
+    links, led = None, []
     for done in count():
+        single = done < SINGLE_ROUNDS
         slot = F.pmod(F.xxhash64("kind"), F.lit(2 ** max(0, done - SINGLE_ROUNDS + 1)))
         leaders = members.groupBy("band", "key", slot.alias("slot")).agg(F.max(F.struct("weight", "kind")).alias("top"))
-        leaders = leaders.select("band", "key", F.col("top.kind").alias("leader")).checkpoint()
-        met = members.join(leaders, ["band", "key"]).checkpoint()
-        pairs = met.where(F.col("kind") != F.col("leader")).select("kind", "leader").distinct()
-        pairs = pairs.join(sketches, "kind").join(sketches.select(F.col("kind").alias("leader"), F.col("sketch").alias("other")), "leader")
-        # The estimate has a standard error of sqrt(s * (1 - s) / COORDINATES); one of them is allowed for.
-        least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
-        alike = F.arrow_udf(_agreement, "double")(F.col("sketch"), F.col("other")) >= least
-        pairs = pairs.select("kind", "leader", alike.alias("alike")).checkpoint()
-        found = found.union(pairs.where("alike").select(F.col("kind").alias("a"), F.col("leader").alias("b")))
-        # A text stays in a bucket if it is unlike all leaders there and none itself.
-        judged = met.join(pairs, ["kind", "leader"], "left").groupBy("kind", "band", "key", "weight")
-        members = judged.agg(F.bool_or(F.coalesce("alike", F.lit(True))).alias("leaves")).where("not leaves").drop("leaves").checkpoint()
+        met = members.join(leaders.select("band", "key", F.col("top.kind").alias("leader")), ["band", "key"]).checkpoint()
+        pairs = _compared(met.where("kind <> leader").select(F.col("kind").alias("a"), F.col("leader").alias("b")), sketches)
+        found = pairs.where(F.col("alike") >= least)
+        links = links.union(found) if links else found
+        leaves = F.col("kind") == F.col("leader")
+        if single:
+            met = met.join(pairs.select(F.col("a").alias("kind"), F.col("b").alias("leader"), "alike"), ["kind", "leader"], "left").checkpoint()
+            led.append(met)
+            leaves |= F.col("alike") >= least
+        members = met.groupBy("kind", "band", "key", "weight").agg(F.bool_or(F.coalesce(leaves, F.lit(False))).alias("leaves"))
+        members = members.where("not leaves").drop("leaves").checkpoint()
         if members.isEmpty():
-            break
-    return found
+            return _bridged(links, reduce(DataFrame.union, led), sketches, least)
+
+
+def _bridged(links: DataFrame, led: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """Classes (node, root) by `links` and by those between a leader's followers and the texts unlike it.
+
+    `led` has the texts that met a leader, by bucket. One link joins two classes, so a few
+    followers are tried first, and all of them only for texts that are still apart.
+    The share of coordinates in which sketches differ obeys the triangle inequality: followers
+    much closer to the leader than a text is can't be like that text and are left out.
+    """
+    followers = led.where(F.col("alike") >= least).select("leader", "band", "key", F.col("kind").alias("follower"), F.col("alike").alias("close"))
+    tried = F.pmod(F.xxhash64("follower"), F.lit(_TRIED[-1]))
+    roots = connected_components(links)
+    for low, high in zip((0, *_TRIED), _TRIED):
+        apart = led.where(F.col("alike") < least).select("kind", "leader", "band", "key", "alike")
+        for side in ("kind", "leader"):
+            apart = apart.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+        apart = apart.where(F.coalesce("kind_root", "kind") != F.coalesce("leader_root", "leader"))
+        near = followers.where((tried >= low) & (tried < high))
+        pairs = apart.join(near, ["leader", "band", "key"]).where(F.col("close") <= F.col("alike") + (1 - least) + _ROUNDING)
+        found = _compared(pairs.select(F.col("kind").alias("a"), F.col("follower").alias("b")), sketches).where(F.col("alike") >= least)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links)
+    return roots
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,13 +191,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
     are. A text under five words only matches equal ones. Null texts and texts without a word
     are classes of their own, with their own doc_id. Repeated rows are all returned.
     Both the estimate and the banding err at the limit: a pair at exactly 0.8 has a chance of
-    over 0.99 to meet in a band, and is then measured to within 0.03. A text that is like a
-    leader is not compared with the rest of that bucket.
+    over 0.99 to meet in a band, and is then measured to within 0.03.
     """
     signed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sign(F.col(text)).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
     texts = signed.where("kind is not null").select("kind", "bands", "sketch").dropDuplicates(["kind"]).checkpoint()
-    roots = connected_components(_links(texts, similarity))
+    roots = _classes(texts, similarity)
     grouped = signed.join(roots, F.col("kind") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "text_hash", F.coalesce("root", "kind").alias("group")).checkpoint()
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")).checkpoint()
