@@ -148,8 +148,8 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
         links = links.union(found) if links else found
         leaves = F.col("kind") == F.col("leader")
         if single:
-            met = met.join(pairs.select(F.col("a").alias("kind"), F.col("b").alias("leader"), "alike"), ["kind", "leader"], "left").checkpoint()
-            led.append(met)
+            led.append(pairs)
+            met = met.join(pairs.select(F.col("a").alias("kind"), F.col("b").alias("leader"), "alike"), ["kind", "leader"], "left")
             leaves |= F.col("alike") >= least
         members = met.groupBy("kind", "band", "key", "weight").agg(F.bool_or(F.coalesce(leaves, F.lit(False))).alias("leaves"))
         members = members.where("not leaves").drop("leaves").checkpoint()
@@ -160,22 +160,26 @@ def _classes(texts: DataFrame, similarity: float) -> DataFrame:
 def _bridged(links: DataFrame, led: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Classes (node, root) by `links` and by those between a leader's followers and the texts unlike it.
 
-    `led` has the texts that met a leader, by bucket. One link joins two classes, so a few
-    followers are tried first, and all of them only for texts that are still apart.
+    `led` has the texts (a) that were compared with a leader (b). One link joins two classes, so
+    a few followers are tried first, and all of them only for texts that are still apart.
+    Sketches travel with the texts, not with the pairs, and only links are written.
     The share of coordinates in which sketches differ obeys the triangle inequality: followers
     much closer to the leader than a text is can't be like that text and are left out.
     """
-    followers = led.where(F.col("alike") >= least).select("leader", "band", "key", F.col("kind").alias("follower"), F.col("alike").alias("close"))
+    followers = led.where(F.col("alike") >= least).select(F.col("a").alias("follower"), "b", F.col("alike").alias("close"))
+    followers = followers.join(sketches.select(F.col("kind").alias("follower"), F.col("sketch").alias("right")), "follower")
     tried = F.pmod(F.xxhash64("follower"), F.lit(_TRIED[-1]))
     roots = connected_components(links)
     for low, high in zip((0, *_TRIED), _TRIED):
-        apart = led.where(F.col("alike") < least).select("kind", "leader", "band", "key", "alike")
-        for side in ("kind", "leader"):
+        apart = led.where(F.col("alike") < least)
+        for side in ("a", "b"):
             apart = apart.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-        apart = apart.where(F.coalesce("kind_root", "kind") != F.coalesce("leader_root", "leader"))
+        apart = apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b", F.col("alike").alias("far"))
+        apart = apart.join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
         near = followers.where((tried >= low) & (tried < high))
-        pairs = apart.join(near, ["leader", "band", "key"]).where(F.col("close") <= F.col("alike") + (1 - least) + _ROUNDING)
-        found = _compared(pairs.select(F.col("kind").alias("a"), F.col("follower").alias("b")), sketches).where(F.col("alike") >= least)
+        pairs = apart.join(near, "b").where(F.col("close") <= F.col("far") + (1 - least) + _ROUNDING)
+        found = pairs.select("a", F.col("follower").alias("b"), F.arrow_udf(_agreement, "double")("left", "right").alias("alike"))
+        found = found.where(F.col("alike") >= least).checkpoint()
         if not found.isEmpty():
             links = links.union(found)
             roots = connected_components(links)
