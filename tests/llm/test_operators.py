@@ -227,3 +227,14 @@ def test_text_like_a_follower_but_unlike_the_leader_joins_the_class(spark):
     texts = [(9, [7], leader.tobytes()), (5, [7], follower.tobytes()), (3, [7], stray.tobytes()), (4, [7], other.tobytes())]
     found = near_dedup._classes(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
     assert {(r.node, r.root) for r in found} == {(9, 3), (5, 3)}
+
+
+def test_similarity_near_the_limit_is_exact(documents):
+    """Texts of 200 words whose ends differ: 20 words leave a similarity of 0.81, and 24 words one of 0.78."""
+    rows = []
+    for k in range(40):
+        words = made_up_text(5_000 + k, 200).split()
+        end = made_up_text(6_000 + k, 20 if k < 20 else 24).split()
+        rows += [(k, " ".join(words), None), (k + 100, " ".join(words[: -len(end)] + end), None)]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
+    assert got == {i: i - 100 if 100 <= i < 120 else i for i, _, _ in rows}

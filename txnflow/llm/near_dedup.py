@@ -12,10 +12,14 @@ it meet again under the next leader. A large group of near copies thus takes wor
 to its rows. After some rounds, the few texts left in a bucket are compared with more and more
 leaders at once, until each has been one. At last, texts unlike a leader are compared with
 those like it, unless they are in one class already, so that no link between classes is lost.
+
+A comparison of signatures is an estimate. Where it comes near the limit, the shingles of both
+texts are counted and decide.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -25,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import connected_components
-from txnflow.llm.textblocks import TextBlock, group_of, mix, struct, text_function
+from txnflow.llm.slices import small_side
+from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, text_function
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 30, 8
@@ -38,6 +43,8 @@ _STEP = 32
 #: Followers of a leader are tried in two goes: 64 of 4,096, then the others.
 _TRIED = (64, 4096)
 _ROUNDING = 1e-9
+#: An estimate this near the limit is checked: about four standard errors, sqrt(s * (1 - s) / COORDINATES) each.
+_UNSURE = 0.1
 
 
 def _cells(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -120,6 +127,20 @@ def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Weighted Jaccard similarity of the shingles of each two texts."""
+    found, row = [np.zeros(0)], 0
+    for part in cut(left):
+        n = len(part)
+        cells, of = _cells(TextBlock(pa.concat_arrays([part, right.slice(row, n)])))
+        row += n
+        by_text = np.split(cells, np.searchsorted(of, np.arange(1, 2 * n)))
+        joined = [np.sort(np.concatenate(pair)) for pair in zip(by_text[:n], by_text[n:])]
+        both = np.array([np.count_nonzero(x[1:] == x[:-1]) for x in joined])
+        found.append(both / np.maximum(np.array([len(x) for x in joined]) - both, 1))
+    return pa.array(np.concatenate(found))
+
+
 def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of kinds with their estimated similarity, `alike`."""
     pairs = pairs.distinct().join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
@@ -127,65 +148,107 @@ def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.select("a", "b", F.arrow_udf(_agreement, "double")("left", "right").alias("alike")).checkpoint()
 
 
-def _classes(texts: DataFrame, similarity: float) -> DataFrame:
-    """Rows (node, root) of the kinds that belong to the class of another one."""
-    # The estimate has a standard error of sqrt(s * (1 - s) / COORDINATES); one of them is allowed for.
-    least = similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
+def _decided(pairs: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """`pairs` with `linked`, which tells near-duplicates: by their texts if the estimate is near the limit."""
+    unsure = pairs.where(F.abs(F.col("alike") - similarity) < _UNSURE).select("a", "b").checkpoint()
+    if read is None or unsure.isEmpty():
+        return pairs.withColumn("linked", F.col("alike") >= similarity)
+    texts = read(unsure.select(F.explode(F.array("a", "b")).alias("kind")).distinct()).checkpoint()
+    known = unsure.join(texts.select(F.col("kind").alias("a"), F.col("text").alias("left")), "a")
+    known = known.join(texts.select(F.col("kind").alias("b"), F.col("text").alias("right")), "b")
+    known = known.select("a", "b", F.arrow_udf(_similarity, "double")("left", "right").alias("exact"))
+    return pairs.join(known, ["a", "b"], "left").select("a", "b", "alike", (F.coalesce("exact", "alike") >= similarity).alias("linked")).checkpoint()
+
+
+def _classes(texts: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Rows (node, root) of the kinds that belong to the class of another one.
+
+    `read` adds a text to each row of a table of kinds; without it, estimates decide alone.
+    """
+    # A text leaves a bucket with a leader that it seems to be like, within one standard error.
+    near = F.col("alike") >= similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
     sketches = texts.select("kind", "sketch")
     members = texts.select("kind", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     members = members.join(shared, ["band", "key"]).checkpoint()
     central = members.groupBy("kind").agg(F.sum("n").alias("weight"))
     members = members.join(central, "kind").select("kind", "band", "key", "weight")
-    links, led = None, []
+    led, others = [], []
     for done in count():
         single = done < SINGLE_ROUNDS
         slot = F.pmod(F.xxhash64("kind"), F.lit(2 ** max(0, done - SINGLE_ROUNDS + 1)))
         leaders = members.groupBy("band", "key", slot.alias("slot")).agg(F.max(F.struct("weight", "kind")).alias("top"))
         met = members.join(leaders.select("band", "key", F.col("top.kind").alias("leader")), ["band", "key"]).checkpoint()
         pairs = _compared(met.where("kind <> leader").select(F.col("kind").alias("a"), F.col("leader").alias("b")), sketches)
-        found = pairs.where(F.col("alike") >= least)
-        links = links.union(found) if links else found
         leaves = F.col("kind") == F.col("leader")
         if single:
-            led.append(pairs)
+            led.append(pairs.withColumn("near", near))
             met = met.join(pairs.select(F.col("a").alias("kind"), F.col("b").alias("leader"), "alike"), ["kind", "leader"], "left")
-            leaves |= F.col("alike") >= least
+            leaves |= near
+        else:
+            others.append(pairs)
         members = met.groupBy("kind", "band", "key", "weight").agg(F.bool_or(F.coalesce(leaves, F.lit(False))).alias("leaves"))
         members = members.where("not leaves").drop("leaves").checkpoint()
         if members.isEmpty():
-            return _bridged(links, reduce(DataFrame.union, led), sketches, least)
+            break
+    led = reduce(DataFrame.union, led)
+    links, roots = _joined(None, None, reduce(DataFrame.union, [led.select("a", "b", "alike"), *others]), similarity, read)
+    return _bridged(links, roots, led, sketches, similarity, read)
 
 
-def _bridged(links: DataFrame, led: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Classes (node, root) by `links` and by those between a leader's followers and the texts unlike it.
+def _joined(links: DataFrame | None, roots: DataFrame | None, pairs: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, DataFrame]:
+    """Links and classes with those of `pairs` that join two classes.
 
-    `led` has the texts (a) that were compared with a leader (b). One link joins two classes, so
+    The most similar pair of each two classes is tried first; the others matter only if it fails.
+    """
+    pairs = pairs.where(F.col("alike") >= similarity - _UNSURE)
+    if links is None:
+        links = pairs.where(F.col("alike") >= similarity + _UNSURE).select("a", "b")
+        roots = connected_components(links)
+    for best_only in (True, False):
+        apart = _apart(pairs, roots)
+        if best_only:
+            ends = F.least("a_root", "b_root").alias("low"), F.greatest("a_root", "b_root").alias("high")
+            apart = apart.groupBy(*ends).agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.*")
+        found = _decided(apart.select("a", "b", "alike").distinct().checkpoint(), similarity, read).where("linked").select("a", "b").checkpoint()
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links)
+    return links, roots
+
+
+def _bridged(links: DataFrame, roots: DataFrame, led: DataFrame, sketches: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """Classes (node, root) by `links` and by those between a leader's followers and the texts outside its class.
+
+    `led` has the texts (a) that were compared with a leader (b); those `near` it follow it. One link joins two classes, so
     a few followers are tried first, and all of them only for texts that are still apart.
-    Sketches travel with the texts, not with the pairs, and only links are written.
+    Sketches travel with the texts, not with the pairs, and only possible links are written.
     The share of coordinates in which sketches differ obeys the triangle inequality: followers
     much closer to the leader than a text is can't be like that text and are left out.
     """
-    followers = led.where(F.col("alike") >= least).select(F.col("a").alias("follower"), "b", F.col("alike").alias("close"))
+    least = similarity - _UNSURE
+    followers = led.where("near").select(F.col("a").alias("follower"), "b", F.col("alike").alias("close"))
     followers = followers.join(sketches.select(F.col("kind").alias("follower"), F.col("sketch").alias("right")), "follower")
     tried = F.pmod(F.xxhash64("follower"), F.lit(_TRIED[-1]))
-    roots = connected_components(links)
     for low, high in zip((0, *_TRIED), _TRIED):
-        apart = led.where(F.col("alike") < least)
-        for side in ("a", "b"):
-            apart = apart.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-        apart = apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b", F.col("alike").alias("far"))
+        apart = _apart(led, roots).select("a", "b", F.col("alike").alias("far"))
         apart = apart.join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
         near = followers.where((tried >= low) & (tried < high))
         pairs = apart.join(near, "b").where(F.col("close") <= F.col("far") + (1 - least) + _ROUNDING)
         found = pairs.select("a", F.col("follower").alias("b"), F.arrow_udf(_agreement, "double")("left", "right").alias("alike"))
         found = found.where(F.col("alike") >= least).checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links)
+        links, roots = _joined(links, roots, found, similarity, read)
     return roots
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different classes, with these, `a_root` and `b_root`."""
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
+        pairs = pairs.withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    return pairs.where("a_root <> b_root")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, text_hash, class_id) per document; near-duplicates share a class.
 
@@ -194,13 +257,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
     the least doc_id of the class. Words are split at ASCII white space and compared as they
     are. A text under five words only matches equal ones. Null texts and texts without a word
     are classes of their own, with their own doc_id. Repeated rows are all returned.
-    Both the estimate and the banding err at the limit: a pair at exactly 0.8 has a chance of
-    over 0.99 to meet in a band, and is then measured to within 0.03.
+    A pair at exactly 0.8 has a chance of over 0.99 to meet in a band, where it is then decided
+    by its shingles; pairs below the limit are never linked but through others.
     """
     signed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sign(F.col(text)).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
-    texts = signed.where("kind is not null").select("kind", "bands", "sketch").dropDuplicates(["kind"]).checkpoint()
-    roots = _classes(texts, similarity)
+    texts = signed.where("kind is not null").select("kind", "bands", "sketch", "text_hash").dropDuplicates(["kind"]).checkpoint()
+
+    def read(kinds: DataFrame) -> DataFrame:
+        wanted = small_side(texts.select("kind", "text_hash").join(kinds, "kind"))
+        found = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(wanted, "text_hash")
+        return found.groupBy("kind").agg(F.min("text").alias("text"))
+
+    roots = _classes(texts, similarity, read)
     grouped = signed.join(roots, F.col("kind") == F.col("node"), "left")
     grouped = grouped.select("doc_id", "text_hash", F.coalesce("root", "kind").alias("group")).checkpoint()
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")).checkpoint()
