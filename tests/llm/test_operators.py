@@ -238,3 +238,11 @@ def test_similarity_near_the_limit_is_exact(documents):
         rows += [(k, " ".join(words), None), (k + 100, " ".join(words[: -len(end)] + end), None)]
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents(rows)).collect()}
     assert got == {i: i - 100 if 100 <= i < 120 else i for i, _, _ in rows}
+
+
+def test_one_row_of_each_class_stays(documents):
+    """Different texts without an id or with the same id all stay, and a repeated row stays once."""
+    a, b, c, d, e = (made_up_text(700 + k, 60) for k in range(5))
+    rows = [(None, a, "s"), (None, b, "s"), (None, b, "s"), (1, c, "s"), (1, d, "s"), (2, e, "s"), (2, e, "s"), (3, e, "s"), (4, "", "s"), (5, "", "s"), (5, "", "s")]
+    kept = near_dedup.drop_near_duplicates(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (2, e), (4, ""), (5, "")], key=str)

@@ -249,17 +249,8 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return pairs.where("a_root <> b_root")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row (doc_id, text_hash, class_id) per document; near-duplicates share a class.
-
-    Two texts are near-duplicates if the weighted Jaccard similarity of their five-word
-    shingles is `similarity` or more; classes are connected through such pairs, and class_id is
-    the least doc_id of the class. Words are split at ASCII white space and compared as they
-    are. A text under five words only matches equal ones. Null texts and texts without a word
-    are classes of their own, with their own doc_id. Repeated rows are all returned.
-    A pair at exactly 0.8 has a chance of over 0.99 to meet in a band, where it is then decided
-    by its shingles; pairs below the limit are never linked but through others.
-    """
+def _grouped(docs: DataFrame, similarity: float, doc_id: str, text: str) -> DataFrame:
+    """Rows (doc_id, text_hash, group), one per document; texts without a word have no group."""
     signed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sign(F.col(text)).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
     texts = signed.where("kind is not null").select("kind", "bands", "sketch", "text_hash").dropDuplicates(["kind"]).checkpoint()
@@ -271,7 +262,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
 
     roots = _classes(texts, similarity, read)
     grouped = signed.join(roots, F.col("kind") == F.col("node"), "left")
-    grouped = grouped.select("doc_id", "text_hash", F.coalesce("root", "kind").alias("group")).checkpoint()
+    return grouped.select("doc_id", "text_hash", F.coalesce("root", "kind").alias("group")).checkpoint()
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row (doc_id, text_hash, class_id) per document; near-duplicates share a class.
+
+    Two texts are near-duplicates if the weighted Jaccard similarity of their five-word
+    shingles is `similarity` or more; classes are connected through such pairs, and class_id is
+    the least doc_id of the class. Words are split at ASCII white space and compared as they
+    are. A text under five words only matches equal ones. Null texts and texts without a word
+    are classes of their own, with their own doc_id. Repeated rows are all returned.
+    A pair at exactly 0.8 has a chance of over 0.99 to meet in a band, where it is then decided
+    by its shingles; pairs below the limit are never linked but through others.
+    """
+    grouped = _grouped(docs, similarity, doc_id, text)
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")).checkpoint()
     return grouped.join(least, "group", "left").select("doc_id", "text_hash", F.coalesce("least", "doc_id").alias("class_id"))
 
@@ -279,10 +284,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` without those that repeat an earlier text, see `near_duplicates`.
 
-    The document with the least doc_id of each class stays, once if its row is repeated.
+    One row of each class stays: that of the least doc_id, or one without an id if no other has
+    any. Of the documents without a word only repeated rows go.
     """
-    classes = near_duplicates(docs, similarity, doc_id, text)
-    stay = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
-    stay = stay.select(F.col("doc_id").alias("_stays"), F.col("text_hash").alias("_text")).checkpoint()
-    same = docs[doc_id].eqNullSafe(stay["_stays"]) & F.xxhash64(docs[text]).eqNullSafe(stay["_text"])
-    return docs.join(stay, same, "left_semi")
+    rows = _grouped(docs, similarity, doc_id, text).groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n")).alias("best")
+    stay = rows.where("group is not null").groupBy("group").agg(best).select("best.doc_id", "best.text_hash", "best.n", F.lit(False).alias("_alone"))
+    stay = stay.union(rows.where("group is null").select("doc_id", "text_hash", "n", F.lit(True)))
+    stay = stay.select(F.col("doc_id").alias("_stays"), F.col("text_hash").alias("_text"), F.col("n").alias("_rows"), "_alone").checkpoint()
+    same = docs[doc_id].eqNullSafe(F.col("_stays")) & (F.xxhash64(docs[text]) == F.col("_text"))
+    once = docs.join(stay.where("_rows = 1"), same, "left_semi")
+    repeated = docs.join(stay.where("_rows > 1"), same).drop("_stays", "_text", "_rows").distinct().checkpoint()
+    repeated = repeated.where("_alone").union(repeated.where("not _alone").dropDuplicates([doc_id, text]))
+    return once.union(repeated.drop("_alone"))
