@@ -246,3 +246,13 @@ def test_one_row_of_each_class_stays(documents):
     rows = [(None, a, "s"), (None, b, "s"), (None, b, "s"), (1, c, "s"), (1, d, "s"), (2, e, "s"), (2, e, "s"), (3, e, "s"), (4, "", "s"), (5, "", "s"), (5, "", "s")]
     kept = near_dedup.drop_near_duplicates(documents(rows)).collect()
     assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (2, e), (4, ""), (5, "")], key=str)
+
+
+def test_junk_copied_to_a_third_of_a_group_fails(documents):
+    """The made-up junk page repeats one line; only other groups and distinct texts show that it is unusual."""
+    line = made_up_text(900, 4)
+    junk = "\n".join([made_up_text(901, 60), *[line] * 3])
+    good = [(k, made_up_text(1_000 + k, 80), "s1" if k < 40 else "s2") for k in range(100)]
+    docs = documents([*good, *[(200 + k, junk, "s1") for k in range(20)]]).withColumn("lang", F.lit("en"))
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert all(got[i].kept == (i < 200) for i in got) and not got[200].base_failed

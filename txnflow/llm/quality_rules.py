@@ -4,6 +4,9 @@ A fixed cutoff fits one kind of text. Here every measure of a document is compar
 quartiles of its own language and source. They come from mergeable sketches: counts per bin,
 with bins that widen by a constant factor, so that sketches of any parts of the data add up
 to the sketch of the whole, in any order, and a quantile is off by half a bin at most.
+
+Where much of a group is junk, its quartiles are those of the junk. The limits of its language
+and of all documents, for which copies of a text count once, therefore bound those of a group.
 """
 
 from __future__ import annotations
@@ -92,6 +95,18 @@ def adaptive_limits(measured: DataFrame, groups: list[str], spread: float) -> Da
     return limits.groupBy(*groups).pivot("measure", list(_TOLERANCE)).agg(F.first(limit))
 
 
+def _bounded_limits(measured: DataFrame, spread: float) -> DataFrame:
+    """Limits of each language and source (_lang, _source, limit), none above those of the language or of all distinct texts."""
+    texts = measured.select("lang", "text_hash", *_TOLERANCE).distinct()
+    own = adaptive_limits(measured, ["lang", "source"], spread)
+    own = own.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*_TOLERANCE).alias("own"))
+    language = adaptive_limits(texts, ["lang"], spread).select("lang", F.struct(*_TOLERANCE).alias("language"))
+    overall = adaptive_limits(texts.drop("lang").distinct(), [], spread).select(F.struct(*_TOLERANCE).alias("overall"))
+    bounded = own.join(language, F.col("_lang").eqNullSafe(F.col("lang"))).crossJoin(overall)
+    least = F.struct(*[F.least(f"own.{m}", f"language.{m}", f"overall.{m}").alias(m) for m in _TOLERANCE])
+    return bounded.select("_lang", "_source", least.alias("limit"))
+
+
 def apply_quality_rules(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source", spread: float = 4.0
 ) -> DataFrame:
@@ -100,13 +115,15 @@ def apply_quality_rules(
     base_failed marks documents with under 10 words or with over a fifth of their words in
     repeated five-word runs. The others are kept unless a measure (symbols per word, share of
     repeated lines, share of repeated words, code points per word) is over the limit of their
-    language and source, see `adaptive_limits`. A null language or source is a group of its own;
-    null and empty texts have no words and fail. Repeated rows each count.
+    language and source, see `adaptive_limits`, or of a wider group. A null language or source is
+    a group of its own; null and empty texts have no words and fail. Repeated rows each count in
+    their own group, and once in wider ones.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     measured = (
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(language).alias("lang"), F.col(source).alias("source"), text_counts(F.col(text)).alias("counts"))
-        .select("doc_id", "lang", "source", "counts.*")
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(language).alias("lang"), F.col(source).alias("source"),
+                    F.xxhash64(text).alias("text_hash"), text_counts(F.col(text)).alias("counts"))
+        .select("doc_id", "lang", "source", "text_hash", "counts.*")
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .withColumns({
             "symbol_rate": F.col("n_symbols") / words, "repeat_rate": F.col("n_repeat_words") / words,
@@ -114,8 +131,7 @@ def apply_quality_rules(
         })
         .checkpoint()
     )
-    limits = adaptive_limits(measured, ["lang", "source"], spread)
-    limits = small_side(limits.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*_TOLERANCE).alias("limit")))
+    limits = small_side(_bounded_limits(measured, spread))
     within = F.lit(True)
     for m in _TOLERANCE:
         within = within & (F.col(m) <= F.col(f"limit.{m}"))
