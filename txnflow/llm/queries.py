@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from txnflow.llm.crf import held_out
+from txnflow.llm.filter_audit import filter_overlap, update_audit
 from txnflow.llm.language_id import identify_language, train_language_model
 from txnflow.llm.line_quality import quality_score, train_quality_model
 from txnflow.llm.near_dedup import near_duplicates
@@ -18,7 +19,7 @@ from txnflow.llm.substring_dedup import remove_repeated_passages
 from txnflow.llm.suffix_dedup import remove_repeated_bytes
 from txnflow.llm.topk_search import integer_vector, top_k
 from txnflow.llm.url_filter import filter_urls
-from txnflow.session import checkpoint_root, table_path
+from txnflow.session import checkpoint_root, job_folder, table_path
 
 URL_RULES = """
     SELECT * FROM VALUES
@@ -109,3 +110,9 @@ def byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that an earlier document has."""
     left = remove_repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, in every order of applying them."""
+    labels = _table(spark, tables_dir, "labels")
+    return filter_overlap(update_audit(spark, table_path(tables_dir, "documents"), labels, job_folder(spark, "filter_audit")))
