@@ -19,6 +19,7 @@ from txnflow.llm.substring_dedup import remove_repeated_passages
 from txnflow.llm.suffix_dedup import remove_repeated_bytes
 from txnflow.llm.topk_search import integer_vector, top_k
 from txnflow.llm.url_filter import filter_urls
+from txnflow.llm.warc import read_warc, write_warc
 from txnflow.session import checkpoint_root, job_folder, table_path
 
 URL_RULES = """
@@ -116,3 +117,11 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of five filters removes from each language, in every order of applying them."""
     labels = _table(spark, tables_dir, "labels")
     return filter_overlap(update_audit(spark, table_path(tables_dir, "documents"), labels, job_folder(spark, "filter_audit")))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files and list the records that the files hold."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    folder = job_folder(spark, "page_archive")
+    write_warc(pages, folder)
+    return read_warc(spark, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
