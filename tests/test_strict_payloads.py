@@ -20,10 +20,27 @@ def message(*items):
 
 def test_only_one_json_object_is_a_message(spark):
     good = message({"product_name": "a"})
-    payloads = [good, good + " \n", good + " trailing", good + good, good + "]", '{"amount": NaN}', "[" + good + "]", "5"]
+    payloads = [good, good + " \n", good + " trailing", good + good, good + "]", good + " ]}", good + "}", good + ',"check":{}', good[:-1], good[:-3], '"x":' + good, good + ',"message":' + good, '{"amount": NaN}', "[" + good + "]", "5"]
     assert {r.offset for r in op.parse_messages(records(spark, payloads)).collect()} == {0, 1}
 
 
+def test_amounts_beyond_the_money_type_count_as_lost(spark):
+    # Made-up payloads with amounts that no account holds.
+    payloads = [json.dumps(HEADER | {"amount": 1e30, "transaction_items": [{"unit_price": -1e17}, {"unit_price": 1}], "shipping_info": {"shipping_cost": 1e17}})]
+    lost = {r.field: r.lost for r in op.parse_loss_report(op.parse_records(records(spark, payloads))).collect() if r.lost}
+    assert lost == {"amount": 1, "transaction_items.unit_price": 1, "shipping_info.shipping_cost": 1}
+
+
+def test_a_payload_is_parsed_and_checked_once(spark):
+    plan = op.transaction_summary(op.parse_messages(records(spark, ["{}"])))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and "json_array_length" not in plan and "json_object_keys" not in plan
+
+
+def test_flat_columns_follow_the_message(spark):
+    flat = op.flatten_transactions(op.parse_messages(records(spark, [message({"product_name": "a"})])))
+    assert flat.columns[13:20] == ["balance_after_transaction", "item_id", "product_name", "quantity", "unit_price", "shipping_address", "shipping_method"]
+
+
 def test_too_large_quantity_is_null_in_the_serving_table(spark):
     payload = message({"quantity": 2147483647}, {"quantity": 2147483647})
     summary = op.transaction_summary(op.parse_messages(records(spark, [payload])))

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from txnflow.functions import decode_utf8, money, strict_date_timestamp
 from txnflow.schema import (
+    CHECKSUM,
+    FRAME,
     HEADER_FIELDS,
+    ITEM_FIELDS,
     MALFORMED_COLUMN,
     MESSAGE_FIELDS,
+    MONEY_FIELDS,
     SHIPPING_COLUMNS,
     SUMMARY_KEY,
     TOTAL,
-    wire_schema,
+    framed_schema,
 )
 
 JSON_OPTIONS = {
@@ -67,41 +71,46 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
 
     ``is_object`` is true when the payload is one JSON object. Rows where it is
     false carry null fields. ``payload`` is the decoded text. Money fields are
-    decimal(18,2); dates stay text. ``has_type_errors`` is true for an object in
-    which some value had the wrong JSON type and was turned to null.
+    decimal(18,2); dates stay text. ``has_losses`` is true for an object in which some
+    value became null because it had the wrong JSON type or was too large.
     """
     keep = list(RECORD_KEEP if keep is None else keep)
     # Decode once; the generator then parses the decoded text.
     decoded = records.select(*keep, decode_utf8("value").alias("payload"))
+    # The payload becomes the first element of a list, and an object with its checksum the second.
+    # If that is what is read back, the payload was one JSON value and nothing else: an unfinished
+    # payload or more text behind the first value breaks or changes the list.
+    check = F.xxhash64("payload")
+    framed = F.concat(F.lit(f'{{"{FRAME}":['), "payload", F.lit(f',{{"{CHECKSUM}":'), check.cast("string"), F.lit("}]}"))
     parsed = decoded.select(
+        *keep, "payload", F.inline(F.array(F.struct(F.from_json(framed, framed_schema(), JSON_OPTIONS).alias("_f"), check.alias("_check"))))
+    )
+    elements = F.col(f"_f.{FRAME}")
+    complete = (F.size(elements) == 2) & (elements.getItem(1).getField(CHECKSUM) == F.col("_check")) & elements.getItem(0).isNotNull()
+    parsed = parsed.select(
         *keep,
         "payload",
-        F.inline(F.array(F.struct(F.from_json("payload", wire_schema(), JSON_OPTIONS).alias("_m")))),
+        elements.getItem(0).alias("_m"),
+        F.col(f"_f.{MALFORMED_COLUMN}").isNotNull().alias("_flagged"),
+        F.coalesce(complete, F.lit(False)).alias("is_object"),
     )
     m = F.col("_m")
-    # A record the reader flags as malformed is still an object when only some
-    # field had the wrong type; the key scan settles it without a full parse.
-    is_object = m.isNotNull() & F.when(
-        m.getField(MALFORMED_COLUMN).isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys("payload").isNotNull())
-    # The reader stops after the first value. As the only element of a list, a
-    # payload with more text or a second object behind it is no longer valid.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
-    is_object = is_object & alone & F.col("payload").rlike(r"\}\s*$")
-    fields = []
+    fields, overflows = [], F.lit(False)
     for name in MESSAGE_FIELDS:
         c = m.getField(name)
-        if name in ("amount", "balance_after_transaction"):
+        if name in MONEY_FIELDS:
+            overflows = overflows | (c.isNotNull() & money(c).isNull())
             c = money(c)
         elif name == "transaction_items":
+            overflows = overflows | F.coalesce(F.exists(c, lambda x: x["unit_price"].isNotNull() & money(x["unit_price"]).isNull()), F.lit(False))
             c = _typed_items(c)
         elif name == "shipping_info":
+            cost = c.getField("shipping_cost")
+            overflows = overflows | (cost.isNotNull() & money(cost).isNull())
             c = _typed_shipping(c)
         fields.append(F.when(F.col("is_object"), c).alias(name))
-    type_errors = F.col("is_object") & m.getField(MALFORMED_COLUMN).isNotNull()
-    return parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False))).select(
-        *keep, "payload", "is_object", type_errors.alias("has_type_errors"), *fields
-    )
+    losses = F.col("is_object") & (F.col("_flagged") | overflows)
+    return parsed.select(*keep, "payload", "is_object", losses.alias("has_losses"), *fields)
 
 
 def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -180,8 +189,9 @@ def flatten_transactions(messages: DataFrame) -> DataFrame:
         "discount_applied",
         "transaction_items",
     )
-    keep = ["partition", "offset", *header, *SHIPPING_COLUMNS, "customer_feedback", "discount_applied"]
-    return explode_items(flat, keep)
+    after = [*SHIPPING_COLUMNS, "customer_feedback", "discount_applied"]
+    items = explode_items(flat, ["partition", "offset", *header, *after])
+    return items.select("partition", "offset", "item_pos", *header, *ITEM_FIELDS, *after)
 
 
 def line_totals(items: DataFrame) -> DataFrame:

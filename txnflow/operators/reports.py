@@ -94,10 +94,10 @@ def parse_loss_report(parsed: DataFrame, record_copies: bool = False) -> DataFra
 
     The raw side reads each field as its JSON text, so a present, non-null value is
     a non-null text. Item paths count per list element that is an object, shipping
-    paths per record. Only records the JSON reader flagged for a wrong-type value
-    can lose one, so only those are read a second time; every path still gets a row.
+    paths per record. Only records that parsing marked for a loss are read a
+    second time; every path still gets a row.
     """
-    objects = parsed.where(F.col("is_object") & F.col("has_type_errors"))
+    objects = parsed.where(F.col("is_object") & F.col("has_losses"))
     raw = F.from_json("payload", raw_schema())
     staged = objects.select("*", raw.alias("_raw"))
     item_text_type = T.StructType([T.StructField(n, T.StringType()) for n in ITEM_FIELDS])

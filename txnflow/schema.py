@@ -104,6 +104,9 @@ MESSAGE_TYPE = T.StructType(
 # Name of the column that receives the text of a payload the JSON reader rejects.
 MALFORMED_COLUMN = "_malformed"
 
+# Names in the frame around a payload (see ``framed_schema``); payloads don't use them.
+FRAME, CHECKSUM = "_txnflow_frame", "_txnflow_checksum"
+
 
 def wire_schema() -> T.StructType:
     """Schema applied to the JSON text.
@@ -141,10 +144,15 @@ def wire_schema() -> T.StructType:
             fields.append(T.StructField(f.name, money))
         else:
             fields.append(T.StructField(f.name, f.dataType))
-    fields.append(T.StructField(MALFORMED_COLUMN, T.StringType()))
     return T.StructType(fields)
 
 
+def framed_schema() -> T.StructType:
+    """Schema of a list with a payload and an object that holds its checksum."""
+    element = T.StructType([*wire_schema().fields, T.StructField(CHECKSUM, T.LongType())])
+    return T.StructType([T.StructField(FRAME, T.ArrayType(element)), T.StructField(MALFORMED_COLUMN, T.StringType())])
+
+
 def raw_schema() -> T.StructType:
     """Every top-level field as its raw JSON text; used to find values lost in parsing."""
     return T.StructType([T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS])
