@@ -1,6 +1,8 @@
 """DataFrame -> DataFrame operators. Each composes with ``DataFrame.transform`` and
 works on batch and, where Spark allows the shape, on streaming DataFrames."""
 
+from txnflow.operators.baskets import products_bought_together
+from txnflow.operators.history import balance_breaks, transaction_history
 from txnflow.operators.nest import encode_messages, nest_transactions
 from txnflow.operators.parse import (
     coerce_types,
@@ -15,6 +17,7 @@ from txnflow.operators.parse import (
     valid_messages,
 )
 from txnflow.operators.reports import (
+    accepted_messages,
     lateness_profile,
     offset_gap_report,
     parse_loss_report,
@@ -53,9 +56,11 @@ from txnflow.operators.totals import (
 )
 
 __all__ = [
+    "accepted_messages",
     "account_products",
     "account_summary",
     "account_summary_dedup",
+    "balance_breaks",
     "category_totals",
     "coerce_types",
     "conform_serving_schema",
@@ -82,6 +87,7 @@ __all__ = [
     "parse_messages",
     "parse_records",
     "quarantine_summary",
+    "products_bought_together",
     "reconcile",
     "redelivery_report",
     "running_total",
@@ -89,6 +95,7 @@ __all__ = [
     "serving_daily_account_stats",
     "serving_rejects",
     "summary_header",
+    "transaction_history",
     "transaction_summary",
     "transaction_summary_dedup",
     "unknown_field_report",

@@ -26,6 +26,11 @@ def _quarantine_reason():
     )
 
 
+def accepted_messages(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_records`` that pass every check of ``validate_messages``."""
+    return parsed.where(_quarantine_reason().isNull())
+
+
 def validate_messages(parsed: DataFrame) -> DataFrame:
     """Records the summary drops or the serving table cannot store, with one reason each.
 

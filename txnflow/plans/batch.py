@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnflow import operators as op
 from txnflow.operators.summary import LATEST
 from txnflow.schema import MESSAGE_FIELDS, SERVING_COLUMNS
-from txnflow.session import job_folder, table_path
+from txnflow.session import checkpoint_root, job_folder, table_path
 from txnflow.sources.serving import ORDER, KeyedTable
 from txnflow.sources.topic import distinct_records, read_topic_mirror
 
@@ -286,6 +286,23 @@ def end_of_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.end_of_day_balance(archived_messages(spark, tables_dir), record_copies=True)
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version each transaction has had, with the time it was valid."""
+    return op.transaction_history(archived_records(spark, tables_dir))
+
+
+def balance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose balance does not follow from the account's previous one and the amount."""
+    checkpoint_root(spark)
+    return op.balance_breaks(archived_records(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that are often in the same transaction."""
+    checkpoint_root(spark)
+    return op.products_bought_together(archived_records(spark, tables_dir))
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and missing offsets (silent data loss)."""
     return op.offset_gap_report(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")))

@@ -21,6 +21,7 @@ from txnflow.session import job_folder, table_path
 from txnflow.sources.serving import KeyedTable
 from txnflow.sources.topic import read_replay_stream, read_topic_mirror, write_replay_files
 from txnflow.streaming import queries as sq
+from txnflow.streaming.corrections import GROUP, RunningTotalsSink, category_changes, current_totals
 from txnflow.streaming.sinks import (
     ChangelogSink,
     JsonTopicSink,
@@ -120,6 +121,15 @@ def stream_merchant_totals(
     return out.select("merchant_name", "total_amount", "transaction_count")
 
 
+def stream_corrected_totals(spark: SparkSession, tables_dir: str, records_per_batch: int | None = None) -> DataFrame:
+    """Totals per merchant category and currency in which a corrected transaction replaces its earlier version."""
+    work, records = _replayed(spark, tables_dir, "stream_corrected_totals", records_per_batch)
+    out = f"{work}/totals"
+    sink = RunningTotalsSink(out, GROUP, ["cents", "transactions"])
+    wait(start(category_changes(records), f"{work}/checkpoint", "update", None, sink=sink))
+    return current_totals(spark.read.parquet(out))
+
+
 def _append_job(spark, tables_dir, name, stream, records_per_batch) -> DataFrame:
     work, records = _replayed(spark, tables_dir, name, records_per_batch)
     out = f"{work}/out"
