@@ -6,45 +6,33 @@ has a coordinate, and a signature keeps the earliest dart of each coordinate. Tw
 in a coordinate with a chance equal to their weighted Jaccard similarity. About k ln k darts
 fill k coordinates, however long the text is, so the time limit shrinks as texts grow.
 
-Texts that agree in a whole band of coordinates meet in a bucket. There each one is compared
-with one leader, the text that meets the most others in all its buckets. Those that are unlike
-it meet again under the next leader. A large group of near copies thus takes work in proportion
-to its rows. After some rounds, the few texts left in a bucket are compared with more and more
-leaders at once, until each has been one. At last, texts unlike a leader are compared with
-those like it, unless they are in one class already, so that no link between classes is lost.
-
-A comparison of signatures is an estimate. Where it comes near the limit, the shingles of both
-texts are counted and decide.
+Texts that agree in a whole band of coordinates meet in a bucket. A task gets the cells of all texts
+of a bucket and counts what one text has in common with all the others at once. It starts
+with any text and goes on with those that are not in the largest class so far, until all of these
+have been asked. No link between two classes can be missed then, and a large group of near
+copies takes few steps. Buckets with the same texts are compared once. Very large buckets are cut
+into tiles; what is left outside their largest class is then compared with every tile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnflow.llm.components import connected_components
-from txnflow.llm.slices import small_side
-from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, text_function
+from txnflow.llm.textblocks import TextBlock, group_of, mix, struct, text_function
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 30, 8
 COORDINATES = BANDS * BAND_ROWS
-#: Rounds with one leader in each bucket; from then on their number doubles each round.
-SINGLE_ROUNDS = 4
 #: Darts that leave about one text in eight with an empty coordinate; such texts get more.
 _DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 _STEP = 32
-#: Followers of a leader are tried in two goes: 64 of 4,096, then the others.
-_TRIED = (64, 4096)
-_ROUNDING = 1e-9
-#: An estimate this near the limit is checked: about four standard errors, sqrt(s * (1 - s) / COORDINATES) each.
-_UNSURE = 0.1
+#: Cells that a task compares at once, and those of all buckets that go to one task.
+_TILE_CELLS, _TASK_CELLS = 16 << 20, 4 << 20
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
 def _cells(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -104,164 +92,114 @@ def signatures(cells: np.ndarray, of: np.ndarray, n_texts: int) -> np.ndarray:
 
 
 def _sign(block: TextBlock) -> pa.Array:
-    found = signatures(*_cells(block), len(block))
+    cells, of = _cells(block)
+    found = signatures(cells, of, len(block))
     bands = np.zeros((len(block), BANDS), np.uint64)
     for k in range(BAND_ROWS):
         bands = mix(bands * np.uint64(31) + found[:, k::BAND_ROWS])
     whole = np.zeros(len(block), np.uint64)
     for k in range(BANDS):
         whole = mix(whole * np.uint64(31) + bands[:, k])
-    empty = ~found.any(axis=1)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64)))
-    sketch = pa.array([row.tobytes() for row in (found >> np.uint64(24)).astype(np.uint8)], pa.binary())
-    return struct(kind=pa.array(whole.view(np.int64), mask=empty), bands=lists, sketch=sketch)
-
-
-#: Of each text: `kind`, equal for texts with equal shingles and null for texts without words; a key per band; a byte per coordinate.
-sign = text_function(_sign, "kind long, bands array<long>, sketch binary")
-
-
-def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Estimated similarity of sketches; bytes of different darts agree once in 256."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), COORDINATES) for x in (left, right))
-    return pa.array(((a == b).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
-
-
-def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Weighted Jaccard similarity of the shingles of each two texts."""
-    found, row = [np.zeros(0)], 0
-    for part in cut(left):
-        n = len(part)
-        cells, of = _cells(TextBlock(pa.concat_arrays([part, right.slice(row, n)])))
-        row += n
-        by_text = np.split(cells, np.searchsorted(of, np.arange(1, 2 * n)))
-        joined = [np.sort(np.concatenate(pair)) for pair in zip(by_text[:n], by_text[n:])]
-        both = np.array([np.count_nonzero(x[1:] == x[:-1]) for x in joined])
-        found.append(both / np.maximum(np.array([len(x) for x in joined]) - both, 1))
-    return pa.array(np.concatenate(found))
+    sizes = np.bincount(of, minlength=len(block))
+    short = (cells >> np.uint64(32)).astype(np.uint32).tobytes()
+    ends = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32))
+    return struct(
+        kind=pa.array(whole.view(np.int64), mask=sizes == 0), bands=lists, size=pa.array(sizes, pa.int64()),
+        cells=pa.Array.from_buffers(pa.binary(), len(block), [None, ends, pa.py_buffer(short)]),
+    )
 
 
-def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of kinds with their estimated similarity, `alike`."""
-    pairs = pairs.distinct().join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
-    pairs = pairs.join(sketches.select(F.col("kind").alias("b"), F.col("sketch").alias("right")), "b")
-    return pairs.select("a", "b", F.arrow_udf(_agreement, "double")("left", "right").alias("alike")).checkpoint()
+#: Of each text: `kind`, equal for texts with equal shingles and null for texts without words; a key per band; the cells, 32 bits each.
+sign = text_function(_sign, "kind long, bands array<long>, size long, cells binary")
 
 
-def _decided(pairs: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    """`pairs` with `linked`, which tells near-duplicates: by their texts if the estimate is near the limit."""
-    unsure = pairs.where(F.abs(F.col("alike") - similarity) < _UNSURE).select("a", "b").checkpoint()
-    if read is None or unsure.isEmpty():
-        return pairs.withColumn("linked", F.col("alike") >= similarity)
-    texts = read(unsure.select(F.explode(F.array("a", "b")).alias("kind")).distinct()).checkpoint()
-    known = unsure.join(texts.select(F.col("kind").alias("a"), F.col("text").alias("left")), "a")
-    known = known.join(texts.select(F.col("kind").alias("b"), F.col("text").alias("right")), "b")
-    known = known.select("a", "b", F.arrow_udf(_similarity, "double")("left", "right").alias("exact"))
-    return pairs.join(known, ["a", "b"], "left").select("a", "b", "alike", (F.coalesce("exact", "alike") >= similarity).alias("linked")).checkpoint()
+def _links(cells: list[np.ndarray], asks: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between these texts that join the same classes as all their links do.
 
-
-def _classes(texts: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Rows (node, root) of the kinds that belong to the class of another one.
-
-    `read` adds a text to each row of a table of kinds; without it, estimates decide alone.
-    """
-    # A text leaves a bucket with a leader that it seems to be like, within one standard error.
-    near = F.col("alike") >= similarity - (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    sketches = texts.select("kind", "sketch")
-    members = texts.select("kind", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    members = members.join(shared, ["band", "key"]).checkpoint()
-    central = members.groupBy("kind").agg(F.sum("n").alias("weight"))
-    members = members.join(central, "kind").select("kind", "band", "key", "weight")
-    led, others = [], []
-    for done in count():
-        single = done < SINGLE_ROUNDS
-        slot = F.pmod(F.xxhash64("kind"), F.lit(2 ** max(0, done - SINGLE_ROUNDS + 1)))
-        leaders = members.groupBy("band", "key", slot.alias("slot")).agg(F.max(F.struct("weight", "kind")).alias("top"))
-        met = members.join(leaders.select("band", "key", F.col("top.kind").alias("leader")), ["band", "key"]).checkpoint()
-        pairs = _compared(met.where("kind <> leader").select(F.col("kind").alias("a"), F.col("leader").alias("b")), sketches)
-        leaves = F.col("kind") == F.col("leader")
-        if single:
-            led.append(pairs.withColumn("near", near))
-            met = met.join(pairs.select(F.col("a").alias("kind"), F.col("b").alias("leader"), "alike"), ["kind", "leader"], "left")
-            leaves |= near
-        else:
-            others.append(pairs)
-        members = met.groupBy("kind", "band", "key", "weight").agg(F.bool_or(F.coalesce(leaves, F.lit(False))).alias("leaves"))
-        members = members.where("not leaves").drop("leaves").checkpoint()
-        if members.isEmpty():
-            break
-    led = reduce(DataFrame.union, led)
-    links, roots = _joined(None, None, reduce(DataFrame.union, [led.select("a", "b", "alike"), *others]), similarity, read)
-    return _bridged(links, roots, led, sketches, similarity, read)
-
-
-def _joined(links: DataFrame | None, roots: DataFrame | None, pairs: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, DataFrame]:
-    """Links and classes with those of `pairs` that join two classes.
-
-    The most similar pair of each two classes is tried first; the others matter only if it fails.
+    Only links of texts that `asks` marks are looked for.
     """
-    pairs = pairs.where(F.col("alike") >= similarity - _UNSURE)
-    if links is None:
-        links = pairs.where(F.col("alike") >= similarity + _UNSURE).select("a", "b")
-        roots = connected_components(links)
-    for best_only in (True, False):
-        apart = _apart(pairs, roots)
-        if best_only:
-            ends = F.least("a_root", "b_root").alias("low"), F.greatest("a_root", "b_root").alias("high")
-            apart = apart.groupBy(*ends).agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.*")
-        found = _decided(apart.select("a", "b", "alike").distinct().checkpoint(), similarity, read).where("linked").select("a", "b").checkpoint()
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(links)
-    return links, roots
-
-
-def _bridged(links: DataFrame, roots: DataFrame, led: DataFrame, sketches: DataFrame, similarity: float, read: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    """Classes (node, root) by `links` and by those between a leader's followers and the texts outside its class.
-
-    `led` has the texts (a) that were compared with a leader (b); those `near` it follow it. One link joins two classes, so
-    a few followers are tried first, and all of them only for texts that are still apart.
-    Sketches travel with the texts, not with the pairs, and only possible links are written.
-    The share of coordinates in which sketches differ obeys the triangle inequality: followers
-    much closer to the leader than a text is can't be like that text and are left out.
-    """
-    least = similarity - _UNSURE
-    followers = led.where("near").select(F.col("a").alias("follower"), "b", F.col("alike").alias("close"))
-    followers = followers.join(sketches.select(F.col("kind").alias("follower"), F.col("sketch").alias("right")), "follower")
-    tried = F.pmod(F.xxhash64("follower"), F.lit(_TRIED[-1]))
-    for low, high in zip((0, *_TRIED), _TRIED):
-        apart = _apart(led, roots).select("a", "b", F.col("alike").alias("far"))
-        apart = apart.join(sketches.select(F.col("kind").alias("a"), F.col("sketch").alias("left")), "a")
-        near = followers.where((tried >= low) & (tried < high))
-        pairs = apart.join(near, "b").where(F.col("close") <= F.col("far") + (1 - least) + _ROUNDING)
-        found = pairs.select("a", F.col("follower").alias("b"), F.arrow_udf(_agreement, "double")("left", "right").alias("alike"))
-        found = found.where(F.col("alike") >= least).checkpoint()
-        links, roots = _joined(links, roots, found, similarity, read)
-    return roots
-
-
-def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose texts are in different classes, with these, `a_root` and `b_root`."""
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-        pairs = pairs.withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
-    return pairs.where("a_root <> b_root")
+    sizes = np.array([len(c) for c in cells])
+    text = np.repeat(np.arange(len(cells)), sizes)
+    _, code = np.unique(np.concatenate(cells), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    group, open_, links = np.arange(len(cells)), asks.copy(), []
+    while True:
+        largest = np.bincount(group).argmax()
+        left = np.flatnonzero(open_ & (group != largest))
+        if not len(left):
+            return links
+        one = left[0]
+        mark = np.zeros(code.max() + 1, bool)
+        mark[code[starts[one] : starts[one] + sizes[one]]] = True
+        both = np.bincount(text[mark[code]], minlength=len(cells))
+        near = np.flatnonzero((both >= similarity * (sizes + sizes[one] - both)) & (group != group[one]))
+        joined, at = np.unique(group[near], return_index=True)
+        links += [(one, other) for other in near[at]]
+        group[np.isin(group, joined)] = group[one]
+        open_[one] = False
+
+
+def _linked(rows: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the kinds that share a `bucket`; `asks` marks those whose links matter."""
+    cells = rows.agg(F.sum("size")).first()[0] or 0
+    tasks = max(cells // _TASK_CELLS, rows.sparkSession.sparkContext.defaultParallelism)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        buckets, kinds, asks = (table[c].to_numpy() for c in ("bucket", "kind", "asks"))
+        texts, found = table["cells"], []
+        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(buckets)]):
+            if end - start > 1:
+                cells = [np.frombuffer(c, np.uint32) for c in texts.slice(start, end - start).to_pylist()]
+                found += [(start + i, start + j) for i, j in _links(cells, asks[start:end], similarity)]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.Table.from_arrays([pa.array(kinds[pairs[:, 0]]), pa.array(kinds[pairs[:, 1]])], schema=_LINKS)
+
+    dealt = rows.select("bucket", "kind", "asks", "cells", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).alias("task"))
+    return dealt.groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def _classes(signed: DataFrame, similarity: float, tile_cells: int = _TILE_CELLS) -> DataFrame:
+    """Rows (node, root) of the kinds that belong to the class of another one."""
+    kinds = signed.where("kind is not null").groupBy("kind").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
+    members = kinds.select("kind", "size", F.posexplode("bands").alias("band", "key")).select("kind", "size", F.xxhash64("band", "key").alias("bucket"))
+    same = F.bit_xor(F.xxhash64("kind")).alias("texts")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("cells"), same).where("n > 1")
+    buckets = buckets.groupBy("texts", "n").agg(F.min("bucket").alias("bucket"), F.first("cells").alias("cells"))
+    tiles = F.ceil(F.col("cells") / tile_cells).cast("int")
+    members = members.join(buckets.select("bucket", tiles.alias("tiles")), "bucket").checkpoint()
+    # The cells of each kind that meets another one; copies have the same.
+    texts = signed.join(members.select("kind").distinct(), "kind", "left_semi").groupBy("kind").agg(F.first("cells").alias("cells")).checkpoint()
+
+    own = F.pmod(F.xxhash64("kind", "bucket"), F.col("tiles")).cast("int")
+    tiled = members.select(F.xxhash64("bucket", own).alias("bucket"), "kind", "size", F.lit(True).alias("asks"))
+    links = _linked(tiled.join(texts, "kind"), similarity).checkpoint()
+    roots = connected_components(links)
+    large = members.where("tiles > 1").checkpoint()
+    if large.isEmpty():
+        return roots
+
+    # Texts outside the largest class of a large bucket have not met all its tiles yet.
+    large = large.join(roots, F.col("kind") == F.col("node"), "left").select("bucket", "kind", "size", "tiles", F.coalesce("root", "kind").alias("root"))
+    classes = large.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.sum("size").alias("cells"))
+    most = classes.groupBy("bucket").agg(F.max(F.struct("n", "root")).getField("root").alias("most"), F.sum("cells").alias("all"), F.max(F.struct("n", "cells")).getField("cells").alias("in_most"))
+    large = large.join(most.where("all > in_most"), "bucket").withColumn("outside", F.col("root") != F.col("most"))
+    rounds = F.ceil((F.col("all") - F.col("in_most")) / tile_cells).cast("int")
+    row = large.withColumns({"own": own, "rounds": rounds, "turn": F.pmod(F.xxhash64("kind"), rounds).cast("int")})
+    every = row.select("bucket", "own", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("turn"), "kind", "size", F.lit(False).alias("asks"))
+    asking = row.where("outside").select("bucket", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("own"), "turn", "kind", "size", F.lit(True).alias("asks"))
+    met = every.union(asking).groupBy(F.xxhash64("bucket", "own", "turn").alias("bucket"), "kind", "size").agg(F.bool_or("asks").alias("asks"))
+    return connected_components(links.union(_linked(met.join(texts, "kind"), similarity)).checkpoint())
 
 
 def _grouped(docs: DataFrame, similarity: float, doc_id: str, text: str) -> DataFrame:
     """Rows (doc_id, text_hash, group), one per document; texts without a word have no group."""
     signed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), sign(F.col(text)).alias("s"))
     signed = signed.select("doc_id", "text_hash", "s.*").checkpoint()
-    texts = signed.where("kind is not null").select("kind", "bands", "sketch", "text_hash").dropDuplicates(["kind"]).checkpoint()
-
-    def read(kinds: DataFrame) -> DataFrame:
-        wanted = small_side(texts.select("kind", "text_hash").join(kinds, "kind"))
-        found = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).join(wanted, "text_hash")
-        return found.groupBy("kind").agg(F.min("text").alias("text"))
-
-    roots = _classes(texts, similarity, read)
-    grouped = signed.join(roots, F.col("kind") == F.col("node"), "left")
+    roots = _classes(signed, similarity)
+    grouped = signed.select("doc_id", "text_hash", "kind").join(roots, F.col("kind") == F.col("node"), "left")
     return grouped.select("doc_id", "text_hash", F.coalesce("root", "kind").alias("group")).checkpoint()
 
 
@@ -273,8 +211,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc
     the least doc_id of the class. Words are split at ASCII white space and compared as they
     are. A text under five words only matches equal ones. Null texts and texts without a word
     are classes of their own, with their own doc_id. Repeated rows are all returned.
-    A pair at exactly 0.8 has a chance of over 0.99 to meet in a band, where it is then decided
-    by its shingles; pairs below the limit are never linked but through others.
+    A pair at exactly 0.8 has a chance of over 0.99 to meet in a band, where its shingles decide;
+    pairs below the limit are never linked but through others.
     """
     grouped = _grouped(docs, similarity, doc_id, text)
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least")).checkpoint()
