@@ -20,6 +20,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnflow.llm.textblocks import cut
+
 #: Splits a text into the parts that are encoded one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -28,8 +30,10 @@ _CHARS = [chr(0x4E00 + b) for b in range(256)]
 #: -1 as a 64-bit varint: the model has no such special piece.
 _NONE = 2**64 - 1
 _TO_CHARS = dict(enumerate(_CHARS))
-#: Parts that an encoder remembers before it starts anew.
-_REMEMBERED = 300_000
+#: Parts that an encoder remembers; when they are full, it keeps those that occur again.
+_REMEMBERED = 250_000
+#: Bytes of text encoded together.
+_TOGETHER = 1 << 21
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -68,12 +72,13 @@ def sentencepiece_model(vocabulary: Sequence[bytes]) -> bytes:
 
 
 class Encoder(dict):
-    """Encodes texts. Remembers the ids of recent parts, as bytes of 32-bit numbers."""
+    """Encodes texts. Remembers the ids of recent parts, as bytes of 32-bit numbers; `earlier` holds those from before it was full."""
 
     def __init__(self, vocabulary: Sequence[bytes]) -> None:
         super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
         self.ranks = {token: rank for rank, token in enumerate(vocabulary)}
+        self.earlier: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def learn(self, parts: list[str]) -> None:
@@ -88,14 +93,21 @@ class Encoder(dict):
         pieces = self.model.encode([p.encode().decode("latin-1").translate(_TO_CHARS) for p in merge], num_threads=1)
         self.update((p, np.array(ids, np.int32).tobytes()) for p, ids in zip(merge, pieces))
 
-    def __call__(self, text: str) -> np.ndarray:
-        parts = self.split(text)
-        if unknown := [p for p in set(parts) if p not in self]:
+    def __missing__(self, part: str) -> bytes:
+        self[part] = ids = self.earlier[part]
+        return ids
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. New parts of all texts are encoded together, as each call of the model takes a while."""
+        parts = [self.split(text) for text in texts]
+        every = set().union(*parts)
+        if unknown := [p for p in every if p not in self and p not in self.earlier]:
             if len(self) > _REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
-                unknown = list(set(parts))
+                unknown = [p for p in every if p not in self.earlier]
             self.learn(unknown)
-        return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32)
+        return [np.frombuffer(b"".join(map(self.__getitem__, p)), np.int32) for p in parts]
 
 
 @lru_cache(maxsize=1)
@@ -113,10 +125,11 @@ def encode_texts(text: Column, vocabulary: Sequence[bytes]) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        ids = [encoder(t) if t else np.zeros(0, np.int32) for t in (x.as_py() for x in texts)]
+        ids = [x for part in cut(texts, _TOGETHER) for x in encoder([t or "" for t in part.to_pylist()])]
         return pa.ListArray.from_arrays(pa.array(_bounds([len(x) for x in ids]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Spark copies a deterministic function into each expression that uses its result.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:

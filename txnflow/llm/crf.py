@@ -8,13 +8,20 @@ sequence, and then every segment is filled in step by step together with all oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnflow.llm.textblocks import TextBlock, text_function
+
 _SEGMENT = 32
+#: Items that are learned from together when a document has too many.
+_STRETCH = 50
 
 
 @dataclass
@@ -117,13 +124,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def training_rows(docs: DataFrame, labelled: DataFrame, rows: int) -> DataFrame:
-    """Text and label of at most `rows` documents, picked by a hash of their id, held-out ones left out.
+def training_items(
+    docs: DataFrame, labelled: DataFrame, rows: int, extract: Callable[[TextBlock], tuple[np.ndarray, np.ndarray]], per_document: int = 500
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items to learn from: their features, the bounds of each document, and the label of each document.
 
-    `labelled` has doc_id and label. The picked ids are a bounded table and are sent to all tasks.
+    `labelled` has doc_id and label. At most `rows` documents are picked by a hash of their id, held-out
+    ones left out. `extract` gives features and bounds of the items of some texts. It runs in tasks, and
+    at most `per_document` items of a document, in stretches spread over the text, leave them.
     """
     picked = (
         labelled.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text") > 0).orderBy("doc_id", "text", "label").limit(rows).select("text", "label")
+
+    def items(block: TextBlock) -> pa.Array:
+        features, bounds = extract(block)
+        found = []
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            every = -(-(high - low) // per_document)
+            found.append(features[low:high][np.arange(high - low) // _STRETCH % max(every, 1) == 0].astype(np.int32))
+        return pa.array([x.tobytes() for x in found], pa.binary())
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where(F.length("text") > 0)
+    sample = texts.select("doc_id", "label", text_function(items, "binary")(F.col("text")).alias("items")).orderBy("doc_id", "label", "items").limit(rows).toArrow()
+    width = extract(TextBlock(pa.array([""])))[0].shape[1]
+    features = np.frombuffer(b"".join(x.as_buffer() for x in sample["items"]), np.int32).reshape(-1, width)
+    sizes = pc.binary_length(sample["items"]).to_numpy() // (4 * width)
+    return features, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), sample["label"].to_numpy()

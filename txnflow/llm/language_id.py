@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnflow.llm.crf import Crf, fit, training_rows
-from txnflow.llm.textblocks import TextBlock, cut, struct, text_function
+from txnflow.llm.crf import Crf, fit, training_items
+from txnflow.llm.textblocks import TextBlock, group_of, struct, text_function
 
 _TABLE = 1 << 18
 #: Words taken from one text before the training data goes on with another, so that the model sees languages change.
@@ -47,19 +47,22 @@ def _features(block: TextBlock) -> np.ndarray:
 def train_language_model(docs: DataFrame, rows: int = 3_000) -> Crf:
     """Fit the model to the non-null `lang` of at most `rows` documents that are not held out.
 
-    `docs` has doc_id, text and lang. Raises ValueError if there is no such row.
+    `docs` has doc_id, text and lang. If there is no such row, the model knows no language.
     """
-    sample = training_rows(docs, docs.select("doc_id", F.col("lang").alias("label")), rows).toPandas()
-    if sample.empty:
-        raise ValueError("no document with a text and a language to learn from")
-    names, labels = np.unique(sample["label"].to_numpy(str), return_inverse=True)
-    parts = [(_features(b), np.diff(b.word_bounds)) for b in (_letters(TextBlock(part)) for part in cut(pa.array(sample["text"])))]
-    features, sizes = (np.concatenate(x) for x in zip(*parts))
-    text = np.repeat(np.arange(len(sizes)), sizes)
+
+    def extract(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        block = _letters(block)
+        return _features(block), block.word_bounds
+
+    features, starts, languages = training_items(docs, docs.select("doc_id", F.col("lang").alias("label")), rows, extract)
+    if not len(features):
+        return Crf([None], np.zeros((_TABLE, 1), np.float32), np.ones((1, 1)))
+    names, labels = np.unique(languages.astype(str), return_inverse=True)
+    text = group_of(starts)
     stretch = np.flatnonzero(np.diff(text, prepend=-1) | (np.arange(len(text)) % _STRETCH == 0))
     order = np.random.default_rng(3).permutation(len(stretch))
     ends = np.append(stretch[1:], len(text))
-    words = np.concatenate([np.zeros(0, int), *(np.arange(stretch[i], ends[i]) for i in order)])
+    words = np.concatenate([np.arange(stretch[i], ends[i], dtype=np.int32) for i in order])
     bounds = np.unique(np.append(np.arange(0, len(words), 500), len(words)))
     return fit(features[words], labels[text[words]], bounds, names.tolist(), _TABLE)
 
@@ -67,7 +70,8 @@ def train_language_model(docs: DataFrame, rows: int = 3_000) -> Crf:
 def identify_language(text: Column, model: Crf) -> Column:
     """Struct of language and score (share of the letters, 0 to 1) of each whole text.
 
-    Texts without a letter, empty and null ones are `und` with score 0.
+    Texts without a letter, empty and null ones are `und` with score 0. The language is null if
+    the model knows none.
     """
 
     def label(block: TextBlock) -> pa.Array:

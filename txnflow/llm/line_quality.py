@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from txnflow.llm.crf import Crf, fit, training_rows
-from txnflow.llm.textblocks import SPACE, TextBlock, cut, group_of, mix, sums, text_function
+from txnflow.llm.crf import Crf, fit, training_items
+from txnflow.llm.textblocks import SPACE, TextBlock, group_of, mix, sums, text_function
 
 _BINS = 12
 _ASCII = np.arange(256)
@@ -63,14 +63,13 @@ class QualityModel:
     slope: float
     offset: float
 
-    def good_share(self, block: TextBlock) -> np.ndarray:
+    def good_share(self, features: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Mean chance that a line is good, by length; 0 for a text without lines."""
-        features, length, bounds = _lines(block)
         good = self.lines.marginals(features, bounds)[:, 1] * length
         return sums(good, bounds) / np.maximum(sums(length, bounds), 1)
 
     def score(self, block: TextBlock) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.good_share(block) + self.offset)))
+        return 1 / (1 + np.exp(-(self.slope * self.good_share(*_lines(block)) + self.offset)))
 
 
 def _logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -86,20 +85,19 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = 4_000) -
     """Fit the model to at most `rows` labelled documents that are not held out.
 
     `docs` has doc_id and text, `labels` has doc_id and label (1 good, 0 bad); each line takes
-    the label of its document. Raises ValueError if there is no such row.
+    the label of its document. If there is no such row, every text scores 0.5.
     """
-    sample = training_rows(docs, labels, rows).toPandas()
-    if sample.empty:
-        raise ValueError("no labelled document with a text to learn from")
-    texts = pa.array(sample["text"])
-    parts = [(features, np.diff(bounds)) for features, _, bounds in (_lines(TextBlock(part)) for part in cut(texts))]
-    features, sizes = (np.concatenate(x) for x in zip(*parts))
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    good = sample["label"].to_numpy(int)
+
+    def extract(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        features, length, bounds = _lines(block)
+        return np.column_stack([features, length]), bounds
+
+    items, bounds, good = training_items(docs, labels, rows, extract)
+    if not len(items):
+        return QualityModel(Crf([0, 1], np.zeros((_TABLE, 2), np.float32), np.full((2, 2), 0.5)), 0.0, 0.0)
+    features, length, good = items[:, :-1], items[:, -1], good.astype(int)
     lines = fit(features, good[group_of(bounds)], bounds, [0, 1], _TABLE, epochs=12, batch=2_000)
-    model = QualityModel(lines, 1.0, 0.0)
-    shares = np.concatenate([model.good_share(TextBlock(part)) for part in cut(texts)])
-    return QualityModel(lines, *_logistic_curve(shares, good))
+    return QualityModel(lines, *_logistic_curve(QualityModel(lines, 1.0, 0.0).good_share(features, length, bounds), good))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -84,7 +84,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     found = identify_language(F.col("text"), train_language_model(docs))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
-        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")
+        "doc_id", "held_out", F.coalesce("found.language", F.lit("und")).alias("lang_pred"), F.col("found.score").alias("score")
     )
 
 

@@ -78,8 +78,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     best = found.groupBy("host", "path").agg(F.max_by("found", "depth").alias("found"))
     return (
         pages.join(best, ["host", "path"], "left")
-        .select(*(pages[c] for c in pages.columns), F.col("found.rule").alias("rule"),
-                F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+        .select(*(pages[c] for c in pages.columns), best["found"]["rule"].alias("rule"),
+                F.coalesce(best["found"]["verdict"], F.lit(default)).alias("verdict"))
     )
 
 
