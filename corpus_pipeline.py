@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.byte_bpe import encode_texts, read_ranks
+from txnflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from txnflow.llm.language_id import identify_language, train_language_model
 from txnflow.llm.near_dedup import drop_near_duplicates
 from txnflow.llm.queries import vocabulary_path
@@ -18,28 +18,37 @@ from txnflow.llm.substring_dedup import remove_repeated_passages
 from txnflow.session import checkpoint_root, job_folder, table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Share of a text's letters that must be in a language for it to overrule `lang`.
+CLEAR = 0.9
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter; fill in the language of those that have none.
+    """Drop documents without a letter; set `lang` where it is null or the text is clearly in another language.
 
-    If no document names its language, there is nothing to learn from, and only letters count.
+    Null and empty texts have no letter. Repeated rows all stay. If no document names its language,
+    there is nothing to learn from, and `lang` stays as it is.
     """
     checkpoint_root(spark)
-    if docs.where("lang is not null and length(text) > 0").isEmpty():
-        return docs.where(F.regexp_like("text", F.lit(r"\p{L}"))).select(COLUMNS)
-    found = docs.withColumn("found", identify_language(F.col("text"), train_language_model(docs)))
-    return found.where("found.language <> 'und'").withColumn("lang", F.coalesce("lang", "found.language")).select(COLUMNS)
+    found = docs.select(COLUMNS).withColumn("found", identify_language(F.col("text"), train_language_model(docs)))
+    clear = F.when(F.col("found.score") >= CLEAR, F.col("found.language"))
+    kept = found.where("not found.language <=> 'und'")
+    return kept.withColumn("lang", F.coalesce(clear, "lang", "found.language")).select(COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, that with the least id.
+
+    Documents without a word are no duplicates of others; of repeated rows one stays.
+    """
     checkpoint_root(spark)
     return drop_near_duplicates(docs).select(COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occurred earlier; drop documents of which nothing is left."""
+    """Cut passages that occurred earlier; drop documents of which nothing is left.
+
+    Null and empty texts go, and repeated rows become one. Null ids count as the greatest.
+    """
     checkpoint_root(spark)
     left = remove_repeated_passages(docs).where("n_removed < n_words").drop("n_words", "n_removed").distinct()
     rest = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "lang", "source")
@@ -48,16 +57,20 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for: never, once or twice."""
+    """Take each document as often as the mix of sources asks for: never, once or twice.
+
+    A null source is a source of its own. Texts without a word are never taken.
+    """
     checkpoint_root(spark)
     mixed = mix_sources(docs).where("taken > 0")
     return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size")))).select(COLUMNS)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = encode_texts(F.col("text"), read_ranks(vocabulary_path()))
-    return docs.select("doc_id", "lang", "source", ids.alias("token_ids"))
+    """Token ids of each document, and the text that they decode to. A null text has no ids and decodes to an empty one."""
+    vocabulary = read_ranks(vocabulary_path())
+    encoded = docs.select("doc_id", "lang", "source", encode_texts(F.col("text"), vocabulary).alias("token_ids"))
+    return encoded.withColumn("text", decode_ids(F.col("token_ids"), vocabulary).cast("string"))
 
 
 STAGES = [
