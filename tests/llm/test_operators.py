@@ -197,8 +197,10 @@ def test_models_on_held_out_documents(spark):
     assert np.mean([r.found.language == r.lang for r in test]) > 0.98
     assert np.mean([(r.score > 0.5) == r.label for r in test]) > 0.95
     assert {r.found.language for r in got if r.doc_id >= 900} == {"und"} and all(0 <= r.score <= 1 for r in got)
-    with pytest.raises(ValueError):
-        language_id.train_language_model(docs.limit(0))
+    none = docs.limit(0)
+    language = language_id.identify_language(F.col("text"), language_id.train_language_model(none))
+    quality = line_quality.quality_score(F.col("text"), line_quality.train_quality_model(none, none.select("doc_id", "label")))
+    assert {tuple(r) for r in docs.where("doc_id in (1, 900)").select(language["language"], quality).collect()} == {(None, 0.5), ("und", 0.5)}
 
 
 def test_empty_tables(documents):
@@ -208,25 +210,35 @@ def test_empty_tables(documents):
         assert operator(none).count() == 0
 
 
-def test_near_copies_meet_in_a_bucket_of_many_unlike_texts(spark):
-    """Forty pairs of equal sketches share one bucket; each text finds its partner there."""
+def chained_texts():
+    """Cells of texts that share a bucket: 1 is like 2 and 3 like 4 only; 5 is only like 2, and 6 like none."""
     rng = np.random.default_rng(5)
-    sketches = [rng.integers(0, 256, near_dedup.COORDINATES, np.uint8).tobytes() for _ in range(40)]
-    texts = [(k, [7], sketches[k % 40]) for k in range(80)]
-    found = near_dedup._classes(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
-    assert {(r.root, r.node) for r in found} == {(k, k + 40) for k in range(40)}
-
-
-def test_text_like_a_follower_but_unlike_the_leader_joins_the_class(spark):
-    """The leader of the bucket is the greatest number, 9; text 3 is only like text 5, and text 4 is like none."""
-    leader = np.arange(near_dedup.COORDINATES, dtype=np.uint8)
-    follower, stray, other = leader.copy(), leader.copy(), leader.copy()
-    follower[:36] += 100
-    stray[:72] += 100
-    other[80:160] += 100
-    texts = [(9, [7], leader.tobytes()), (5, [7], follower.tobytes()), (3, [7], stray.tobytes()), (4, [7], other.tobytes())]
-    found = near_dedup._classes(spark.createDataFrame(texts, "kind long, bands array<long>, sketch binary"), 0.8).collect()
-    assert {(r.node, r.root) for r in found} == {(9, 3), (5, 3)}
+    base, other, own = (rng.integers(0, 2**32, 100, np.uint32) for _ in range(3))
+    texts = {1: base, 3: other, 4: other[:90], 6: own}
+    texts[2] = np.concatenate([base[:90], own[:10]])
+    texts[5] = np.concatenate([base[:80], own[:20]])
+    return texts
+
+
+def test_links_join_what_all_pairs_would_join():
+    texts = list(chained_texts().values())
+    parent = list(range(len(texts)))
+    for i, j in near_dedup._links(texts, np.ones(len(texts), bool), 0.7):
+        x, y = set(texts[i].tolist()), set(texts[j].tolist())
+        assert len(x & y) >= 0.7 * len(x | y)
+        parent = [parent[i] if p == parent[j] else p for p in parent]
+    pairs = [(i, j) for i in range(6) for j in range(i) if len(np.intersect1d(texts[i], texts[j])) >= 0.7 * len(np.union1d(texts[i], texts[j]))]
+    assert pairs and all(parent[i] == parent[j] for i, j in pairs) and len(set(parent)) == 3
+
+
+@pytest.mark.parametrize("tile_cells", [250, 1 << 24])
+def test_large_buckets_lose_no_link(spark, tile_cells):
+    """Forty texts, each like only one other, share a bucket; small tiles part most of them at first."""
+    rng = np.random.default_rng(6)
+    texts = [rng.integers(0, 2**32, 50, np.uint32) for _ in range(20)]
+    rows = [(k, [7], 50, texts[k % 20].tobytes()) for k in range(40)]
+    signed = spark.createDataFrame(rows, "kind long, bands array<long>, size long, cells binary")
+    assert {(r.root, r.node) for r in near_dedup._classes(signed, 0.8, tile_cells).collect()} == {(k, k + 20) for k in range(20)}
 
 
 def test_similarity_near_the_limit_is_exact(documents):

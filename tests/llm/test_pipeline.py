@@ -15,3 +15,17 @@ def test_stages(spark, data_dir):
         docs = docs.checkpoint()
     tokens = corpus_pipeline.tokens(spark, docs, tables)
     assert tokens.where("size(token_ids) = 0").count() == 0 and tokens.count() == docs.count()
+
+
+def test_stages_define_odd_documents(spark, small):
+    """Made-up rows: nulls, empty and repeated texts, documents that share a text, and an empty table."""
+    words = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, words, "en", "a", 1), (2, words, None, None, 2), (2, words, None, None, 2), (3, None, "en", "a", None), (4, "", "en", "a", 0), (None, "other text", None, "b", 9), (5, "12 34", "en", "a", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    want = {"language": [None, 1, 2, 2], "near_duplicates": [None, 1], "repeated_passages": [None, 1]}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), small).count() == 0
+        docs = spark.createDataFrame(stage(spark, docs, small).collect() or [], stage(spark, docs, small).schema)
+        if name in want:
+            assert sorted((r.doc_id for r in docs.collect()), key=lambda i: i or 0) == want[name]
+    assert {r.text for r in docs.collect()} <= {words, "other text"}

@@ -31,9 +31,9 @@ _CHARS = [chr(0x4E00 + b) for b in range(256)]
 _NONE = 2**64 - 1
 _TO_CHARS = dict(enumerate(_CHARS))
 #: Parts that an encoder remembers; when they are full, it keeps those that occur again.
-_REMEMBERED = 250_000
+_REMEMBERED = 120_000
 #: Bytes of text encoded together.
-_TOGETHER = 1 << 21
+_TOGETHER = 1 << 20
 
 
 def read_ranks(path: str) -> list[bytes]:
