@@ -119,31 +119,47 @@ def _bounds(lengths: list[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _encode(texts: pa.Array, vocabulary: tuple[bytes, ...]) -> pa.Array:
+    encoder = _encoder(vocabulary)
+    ids = [x for part in cut(texts, _TOGETHER) for x in encoder([t or "" for t in part.to_pylist()])]
+    return pa.ListArray.from_arrays(pa.array(_bounds([len(x) for x in ids]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
+def _decode(lists: pa.Array, vocabulary: tuple[bytes, ...]) -> pa.Array:
+    data = np.frombuffer(b"".join(vocabulary), np.uint8)
+    starts = _bounds([len(t) for t in vocabulary])
+    sizes, texts = np.diff(starts), []
+    for row in lists:
+        ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+        ends = np.cumsum(sizes[ids])
+        texts.append(data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[ids] - ends + sizes[ids], sizes[ids])].tobytes())
+    return pa.array(texts, pa.binary())
+
+
+# Spark copies a deterministic function into each expression that uses its result, so those that encode aren't declared so.
+
+
 def encode_texts(text: Column, vocabulary: Sequence[bytes]) -> Column:
     """Token ids of each whole text, without special tokens; none for a null or empty text."""
     vocabulary = tuple(vocabulary)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        ids = [x for part in cut(texts, _TOGETHER) for x in encoder([t or "" for t in part.to_pylist()])]
-        return pa.ListArray.from_arrays(pa.array(_bounds([len(x) for x in ids]).astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-
-    # Spark copies a deterministic function into each expression that uses its result.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(lambda texts: _encode(texts, vocabulary), "array<int>").asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, vocabulary: Sequence[bytes]) -> Column:
     """The bytes that these token ids stand for. Null lists give no bytes."""
     vocabulary = tuple(vocabulary)
+    return F.arrow_udf(lambda lists: _decode(lists, vocabulary), "binary")(ids)
+
+
+def encode_and_decode(text: Column, vocabulary: Sequence[bytes]) -> Column:
+    """Struct of the token ids of each whole text and the bytes that these ids decode to.
+
+    One Python worker does both, which halves the memory of two functions in a row.
+    """
+    vocabulary = tuple(vocabulary)
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["ids", "decoded"])
 
-    def decode(lists: pa.Array) -> pa.Array:
-        data = np.frombuffer(b"".join(vocabulary), np.uint8)
-        starts = _bounds([len(t) for t in vocabulary])
-        sizes, texts = np.diff(starts), []
-        for row in lists:
-            ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
-            ends = np.cumsum(sizes[ids])
-            texts.append(data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[ids] - ends + sizes[ids], sizes[ids])].tobytes())
-        return pa.array(texts, pa.binary())
-
-    return F.arrow_udf(decode, "binary")(ids)
+    return F.arrow_udf(run, "ids array<int>, decoded binary").asNondeterministic()(text)

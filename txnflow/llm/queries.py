@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from txnflow.llm.byte_bpe import encode_and_decode, read_ranks
 from txnflow.llm.crf import held_out
 from txnflow.llm.filter_audit import filter_overlap, update_audit
 from txnflow.llm.language_id import identify_language, train_language_model
@@ -62,8 +62,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     vocabulary = read_ranks(vocabulary_path())
-    docs = _table(spark, tables_dir, "documents").select("doc_id", encode_texts(F.col("text"), vocabulary).alias("ids"))
-    return docs.withColumn("decoded", decode_ids(F.col("ids"), vocabulary)).select(
+    docs = _table(spark, tables_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("tokens"))
+    return docs.select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

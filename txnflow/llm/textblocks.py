@@ -171,7 +171,8 @@ def text_function(work: Callable[[TextBlock], pa.Array], returns: str) -> Callab
         parts = [work(TextBlock(part)) for part in cut(texts)] or [work(TextBlock(texts))]
         return pa.concat_arrays(parts)
 
-    return lambda text: F.arrow_udf(run, returns)(text)
+    # Not declared deterministic, or Spark would run it again in each expression that uses its result.
+    return lambda text: F.arrow_udf(run, returns).asNondeterministic()(text)
 
 
 def struct(**columns: np.ndarray | pa.Array) -> pa.Array:
