@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnflow.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from txnflow.llm.byte_bpe import encode_and_decode, read_ranks
 from txnflow.llm.language_id import identify_language, train_language_model
 from txnflow.llm.near_dedup import drop_near_duplicates
 from txnflow.llm.queries import vocabulary_path
@@ -68,9 +68,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to. A null text has no ids and decodes to an empty one."""
-    vocabulary = read_ranks(vocabulary_path())
-    encoded = docs.select("doc_id", "lang", "source", encode_texts(F.col("text"), vocabulary).alias("token_ids"))
-    return encoded.withColumn("text", decode_ids(F.col("token_ids"), vocabulary).cast("string"))
+    encoded = docs.select("doc_id", "lang", "source", encode_and_decode(F.col("text"), read_ranks(vocabulary_path())).alias("tokens"))
+    return encoded.select("doc_id", "lang", "source", F.col("tokens.ids").alias("token_ids"), F.col("tokens.decoded").cast("string").alias("text"))
 
 
 STAGES = [
