@@ -1,5 +1,7 @@
 """Physical-plan properties that keep the jobs scalable."""
 
+import pytest
+
 from txnflow import operators as op
 from txnflow.plans import batch
 
@@ -35,3 +37,9 @@ def test_no_python_in_any_batch_plan(spark, small):
     for name in ("transaction_summary", "account_summary", "validate_messages", "parse_loss_report", "nest_transactions"):
         plan = executed(getattr(batch, name)(spark, small))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+@pytest.mark.parametrize("job", [batch.category_totals, batch.merchant_totals, batch.daily_account_stats, batch.daily_category_totals])
+def test_totals_group_narrow_rows(spark, small, job):
+    plan = executed(job(spark, small))
+    assert plan.count("Exchange") == 2 and "collect_list" not in plan

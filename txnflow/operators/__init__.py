@@ -50,6 +50,7 @@ from txnflow.operators.totals import (
     daily_account_stats,
     daily_category_totals,
     dedup_transactions,
+    distinct_transactions,
     end_of_day_balance,
     merchant_totals,
     running_total,
@@ -68,6 +69,7 @@ __all__ = [
     "daily_category_totals",
     "dedup_transactions",
     "distinct_messages",
+    "distinct_transactions",
     "end_of_day_balance",
     "encode_messages",
     "explode_items",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnflow.functions import utc_date
 from txnflow.operators.dedup import keep_one_per_key
+from txnflow.operators.parse import coerce_types, fill_defaults, valid_messages
 from txnflow.schema import DEDUP_KEY, TOTAL
 
 
@@ -24,6 +25,16 @@ def dedup_transactions(summary: DataFrame, keys: list[str] | None = None) -> Dat
     return keep_one_per_key(summary, keys or DEDUP_KEY)
 
 
+def distinct_transactions(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """The dedup key and ``columns`` of one valid message per (merchant_name, transaction_date, amount, transaction_id).
+
+    What totals need of ``dedup_transactions``, without product lists: messages are reduced to these
+    columns before the shuffle, and on the map side to one row per key. Copies of a record collapse.
+    """
+    cleaned = fill_defaults(coerce_types(valid_messages(messages)))
+    return keep_one_per_key(cleaned.select(*DEDUP_KEY, *columns), DEDUP_KEY)
+
+
 def group_totals(rows: DataFrame, key: str = "merchant_category") -> DataFrame:
     """Total amount and count of rows with an id, per value of ``key`` (null one group)."""
     return rows.groupBy(key).agg(
@@ -123,7 +134,6 @@ def end_of_day_balance(messages: DataFrame, record_copies: bool = False) -> Data
     this a hash aggregation with map-side pre-aggregation, so a hot account is
     reduced before the shuffle.
     """
-    from txnflow.operators.parse import coerce_types, valid_messages
     from txnflow.operators.summary import record_order
 
     rows = (

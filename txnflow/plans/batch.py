@@ -150,12 +150,12 @@ def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total amount and transaction count per merchant category."""
-    return op.category_totals(dedup_transactions(spark, tables_dir))
+    return op.category_totals(op.distinct_transactions(archived_messages(spark, tables_dir), ["merchant_category"]))
 
 
 def merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total amount and transaction count per merchant name."""
-    return op.merchant_totals(dedup_transactions(spark, tables_dir))
+    return op.merchant_totals(op.distinct_transactions(archived_messages(spark, tables_dir), []))
 
 
 def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,12 +171,12 @@ def running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_account_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: total, average and count of amounts."""
-    return op.daily_account_stats(dedup_transactions(spark, tables_dir))
+    return op.daily_account_stats(op.distinct_transactions(archived_messages(spark, tables_dir), ["account_number"]))
 
 
 def daily_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and merchant category: total amount and transaction count."""
-    return op.daily_category_totals(dedup_transactions(spark, tables_dir))
+    return op.daily_category_totals(op.distinct_transactions(archived_messages(spark, tables_dir), ["merchant_category"]))
 
 
 # ---------------------------------------------------------------- serving table
