@@ -114,10 +114,10 @@ def shared_places(docs: DataFrame, extract: Extract, buckets: int, marks: Column
         yield _message([(part % buckets, part, _DOCUMENTS, hashes, ids, starts[:-1]), (part % buckets, part, _FOUND, [], [], places[repeated])])
         bucket = (prints[asked] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        asked, ends = asked[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+        names, heads = np.unique(bucket[order], return_index=True)
         yield _message([
             (b, part, _ASKED, prints[x].view(np.int64), ids[rows[x]] if earlier else [], places[x])
-            for b in range(buckets) if len(x := asked[ends[b] : ends[b + 1]])
+            for b, x in zip(names.tolist(), np.split(asked[order], heads[1:]))
         ])
 
     def answer(messages: pa.Table) -> pa.Table:

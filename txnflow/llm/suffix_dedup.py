@@ -2,9 +2,10 @@
 
 All windows of 50 bytes that are equal also have the same smallest 20-byte piece. Runs of
 windows around one such piece travel as one segment to the bucket of the piece, so equal
-windows always meet. Pieces that only one document place has are never sent. Equal segments
-are merged; where different ones meet, the suffix array of their joined text brings equal
-windows next to each other, and the smallest document id of each such run decides.
+windows always meet. Pieces that only one document place has are never sent, and equal segments are
+merged before and after they are sent. Where different ones meet, those that share a window
+are joined, and the suffix array of that text brings equal windows next to each other; the
+smallest document id of each such run decides.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, marked, part_number, shared_places
 from txnflow.llm.suffix_array import suffix_array
-from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, windows_within
+from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, sums, windows_within
 
 WINDOW, _PIECE = 50, 20
 _SPAN = WINDOW - _PIECE + 1
@@ -56,8 +57,8 @@ def _anchors(block: TextBlock, _: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
     return hashes[at], text, at - block.starts[text]
 
 
-def _segments(block: TextBlock, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces, starts and ends of the runs of windows around each shared piece."""
+def _segments(block: TextBlock, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, starts, ends and hashes of the runs of windows around each shared piece."""
     first, piece, hashes = _pieces(block)
     shared = np.zeros(len(block.data) + 1, bool)
     shared[marked(anchors, block.starts)] = True
@@ -65,7 +66,8 @@ def _segments(block: TextBlock, anchors: pa.Array) -> tuple[np.ndarray, np.ndarr
     first, piece = first[near], piece[near]
     new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (first[1:] != first[:-1] + 1))[: len(first)])
     last = np.append(new[1:], len(first))[: len(new)] - 1
-    return hashes[piece[new]], first[new], first[last] + WINDOW
+    starts, ends = first[new], first[last] + WINDOW
+    return hashes[piece[new]], starts, ends, block.hashes(starts, ends)
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -73,6 +75,29 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def _known(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Marks the segments that a smaller id has too among these."""
+    order = np.lexsort([owner, hashes])
+    head = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
+    least = order[np.flatnonzero(head)][np.cumsum(head) - 1]
+    sizes = ends - starts
+    later = (owner[order] > owner[least]) & (sizes[order] == sizes[least])
+    order, least = order[later], least[later]
+    known = np.zeros(len(owner), bool)
+    if len(order):
+        differs = _gather(data, starts[order], sizes[order]) != _gather(data, starts[least], sizes[order])
+        known[order] = ~np.logical_or.reduceat(differs, np.cumsum(sizes[order]) - sizes[order])
+    return known
+
+
+def _with_shared_windows(texts: list[bytes]) -> np.ndarray:
+    """Marks the texts that have a window which occurs twice in all of them, so that only those need sorting."""
+    block = TextBlock(pa.array(texts, pa.large_binary()))
+    first = windows_within(block.starts, WINDOW)
+    _, kind, count = np.unique(block.hashes(first, first + WINDOW), return_inverse=True, return_counts=True)
+    return sums(count[kind] > 1, np.searchsorted(first, block.starts)) > 0
+
+
 def _least_ids(texts: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each window of each text, the least id of a text that has it."""
     sizes = np.array([len(t) + 1 for t in texts])
@@ -103,8 +128,9 @@ def _found_before(messages: pa.Table) -> pa.Table:
     np.minimum.at(least, kind, ids)
     piece_of[kind] = pieces
 
-    # Only where different segments share a piece is there anything to sort.
+    # Only where different segments share a piece, and a window, is there anything to sort.
     order = np.argsort(piece_of, kind="stable")
+    order = order[_with_shared_windows([texts[i] for i in order])]
     groups = np.split(order, np.flatnonzero(np.diff(piece_of[order])) + 1)
     by_window: dict[int, np.ndarray] = {}
     batch: list[int] = []
@@ -185,26 +211,32 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def send_part(rows: pa.RecordBatch) -> pa.RecordBatch:
         ids, hashes = rows["id"].to_numpy(), rows["text_hash"].to_numpy()
         whole = TextBlock(rows["text"])
-        pieces, starts, ends, row = [], [], [], 0
+        pieces, starts, ends, prints, row = [], [], [], [], 0
         for texts in cut(rows["text"]):
-            piece, start, end = _segments(TextBlock(texts), rows["places"].slice(row, len(texts)))
+            piece, start, end, print_ = _segments(TextBlock(texts), rows["places"].slice(row, len(texts)))
             pieces.append(piece)
             starts.append(start + whole.starts[row])
             ends.append(end + whole.starts[row])
+            prints.append(print_)
             row += len(texts)
-        pieces, starts, ends = map(np.concatenate, (pieces, starts, ends))
+        pieces, starts, ends, prints = map(np.concatenate, (pieces, starts, ends, prints))
         owner = ids[np.searchsorted(whole.starts, starts, "right") - 1]
-        bucket = (mix(pieces) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        known = _known(whole.data, starts, ends, prints, owner)
+        runs = np.stack([starts[known], (ends - starts)[known] - WINDOW + 1], 1)
         part = part_number(ids, hashes)
-        out = [{"bucket": -1, "part": part, "pieces": hashes, "ids": ids, "places": whole.starts[:-1].astype(np.int32), "sizes": [], "data": b""}]
-        for b in range(buckets):
-            x = order[cuts[b] : cuts[b + 1]]
-            if len(x):
-                sizes = ends[x] - starts[x]
-                out.append({"bucket": b, "part": part, "pieces": pieces[x].view(np.int64), "ids": owner[x], "places": starts[x].astype(np.int32),
-                            "sizes": sizes.astype(np.int32), "data": _gather(whole.data, starts[x], sizes).tobytes()})
+        nothing = {"part": part, "pieces": [], "ids": [], "places": [], "sizes": [], "data": b""}
+        out = [
+            nothing | {"bucket": -1, "pieces": hashes, "ids": ids, "places": whole.starts[:-1].astype(np.int32)},
+            nothing | {"bucket": -1, "places": runs.ravel().astype(np.int32)},
+        ]
+        asked = np.flatnonzero(~known)
+        bucket = (mix(pieces[asked]) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        names, heads = np.unique(bucket[order], return_index=True)
+        for b, x in zip(names.tolist(), np.split(asked[order], heads[1:])):
+            sizes = ends[x] - starts[x]
+            out.append({"bucket": b, "part": part, "pieces": pieces[x].view(np.int64), "ids": owner[x], "places": starts[x].astype(np.int32),
+                        "sizes": sizes.astype(np.int32), "data": _gather(whole.data, starts[x], sizes).tobytes()})
         return pa.RecordBatch.from_pylist(out, _SEGMENTS)
 
     def answer(messages: pa.Table) -> pa.Table:
