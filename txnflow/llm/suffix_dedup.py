@@ -28,9 +28,11 @@ _SPAN = WINDOW - _PIECE + 1
 _SORTED_BYTES = 200_000
 _PART_BYTES = 8 << 20
 _LOW = np.uint64(2**24 - 1)
+#: Segments overlap, so they shrink well before they are sent.
+_CODEC = "zstd"
 
-_SEGMENTS = pa.schema({"bucket": pa.int32(), "part": pa.int64(), "pieces": pa.list_(pa.int64()), "ids": pa.list_(pa.int64()), "places": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32()), "data": pa.binary()})
-_SEGMENTS_DDL = "bucket int, part long, pieces array<long>, ids array<long>, places array<int>, sizes array<int>, data binary"
+_SEGMENTS = pa.schema({"bucket": pa.int32(), "part": pa.int64(), "hashes": pa.list_(pa.int64()), "pieces": pa.list_(pa.int32()), "ids": pa.list_(pa.int64()), "places": pa.list_(pa.int32()), "sizes": pa.list_(pa.int32()), "data": pa.binary()})
+_SEGMENTS_DDL = "bucket int, part long, hashes array<long>, pieces array<int>, ids array<long>, places array<int>, sizes array<int>, data binary"
 _RUNS = pa.schema({"part": pa.int64(), "places": pa.list_(pa.int32()), "ids": pa.list_(pa.int64()), "hashes": pa.list_(pa.int64())})
 _RUNS_DDL = "part long, places array<int>, ids array<long>, hashes array<long>"
 
@@ -120,7 +122,9 @@ def _found_before(messages: pa.Table) -> pa.Table:
     """Runs (start, number) of windows that a smaller id has too, by part."""
     pieces, ids, places, sizes = (messages[c].combine_chunks().flatten().to_numpy() for c in ("pieces", "ids", "places", "sizes"))
     part = np.repeat(messages["part"].to_numpy(), pc.list_value_length(messages["pieces"]).to_numpy())
-    data, ends = b"".join(messages["data"].to_pylist()), np.cumsum(sizes)
+    lengths = np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(pc.list_value_length(messages["sizes"]).to_numpy()))])
+    data = b"".join(pa.decompress(d, int(n), _CODEC, asbytes=True) for d, n in zip(messages["data"].to_pylist(), lengths))
+    ends = np.cumsum(sizes)
     numbers: dict[bytes, int] = {}
     kind = np.array([numbers.setdefault(data[e - s : e], len(numbers)) for e, s in zip(ends.tolist(), sizes.tolist())])
     texts = list(numbers)
@@ -187,6 +191,14 @@ def _cut_out(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Rows (id, text_hash, removed) of texts that a smaller id has as a whole: all their bytes go."""
+    texts = docs.select("id", "text_hash", F.octet_length("text").alias("size"), F.unhex(F.sha2("text", 256)).alias("digest")).where(F.col("size") >= WINDOW)
+    least = texts.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last")
+    later = texts.join(least, "digest").where("id > least")
+    return later.select("id", "text_hash", F.array(F.lit(0), "size").alias("removed"))
+
+
 def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (stretches removed) and kept, the bytes that are left.
 
@@ -197,8 +209,11 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     docs = keyed(docs, doc_id, text)
     buckets = bucket_count(docs)
-    anchors = shared_places(docs, _anchors, buckets)
-    near = docs.join(anchors.hint("shuffle_hash"), ["id", "text_hash"])
+    copies = _later_copies(docs)
+    # What a later copy holds is in the first one too, so only that one is compared with other texts.
+    first = docs.join(copies.hint("shuffle_hash"), ["id", "text_hash"], "left_anti")
+    anchors = shared_places(first, _anchors, buckets)
+    near = first.join(anchors.hint("shuffle_hash"), ["id", "text_hash"])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,9 +239,9 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         known = _known(whole.data, starts, ends, prints, owner)
         runs = np.stack([starts[known], (ends - starts)[known] - WINDOW + 1], 1)
         part = part_number(ids, hashes)
-        nothing = {"part": part, "pieces": [], "ids": [], "places": [], "sizes": [], "data": b""}
+        nothing = {"part": part, "hashes": [], "pieces": [], "ids": [], "places": [], "sizes": [], "data": b""}
         out = [
-            nothing | {"bucket": -1, "pieces": hashes, "ids": ids, "places": whole.starts[:-1].astype(np.int32)},
+            nothing | {"bucket": -1, "hashes": hashes, "ids": ids, "places": whole.starts[:-1].astype(np.int32)},
             nothing | {"bucket": -1, "places": runs.ravel().astype(np.int32)},
         ]
         asked = np.flatnonzero(~known)
@@ -235,20 +250,21 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         names, heads = np.unique(bucket[order], return_index=True)
         for b, x in zip(names.tolist(), np.split(asked[order], heads[1:])):
             sizes = ends[x] - starts[x]
-            out.append({"bucket": b, "part": part, "pieces": pieces[x].view(np.int64), "ids": owner[x], "places": starts[x].astype(np.int32),
-                        "sizes": sizes.astype(np.int32), "data": _gather(whole.data, starts[x], sizes).tobytes()})
+            # Half of a piece's hash is enough to tell which segments may share windows.
+            out.append(nothing | {"bucket": b, "pieces": pieces[x].astype(np.uint32).view(np.int32), "ids": owner[x], "places": starts[x].astype(np.int32),
+                                  "sizes": sizes.astype(np.int32), "data": pa.compress(_gather(whole.data, starts[x], sizes), _CODEC, asbytes=True)})
         return pa.RecordBatch.from_pylist(out, _SEGMENTS)
 
     def answer(messages: pa.Table) -> pa.Table:
         if messages["bucket"][0].as_py() >= 0:
             return _found_before(messages)
-        return pa.Table.from_arrays([messages["part"], messages["places"], messages["ids"], messages["pieces"]], schema=_RUNS)
+        return pa.Table.from_arrays([messages["part"], messages["places"], messages["ids"], messages["hashes"]], schema=_RUNS)
 
     # The lists of documents have the bucket -1; their part keeps them from meeting in one task.
     removed = (
         near.select("id", "text_hash", "text", "places").mapInArrow(send, _SEGMENTS_DDL)
         .groupBy("bucket", F.when(F.col("bucket") < 0, F.col("part")).alias("apart")).applyInArrow(answer, _RUNS_DDL)
-        .groupBy("part").applyInArrow(_hand_out, "id long, text_hash long, removed array<int>")
+        .groupBy("part").applyInArrow(_hand_out, "id long, text_hash long, removed array<int>").union(copies)
         .groupBy("id", "text_hash").agg(F.first("removed").alias("removed"))
     )
     found = docs.join(removed.hint("shuffle_hash"), ["id", "text_hash"], "left")
