@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, marked, part_number, shared_places
 from txnflow.llm.suffix_array import suffix_array
-from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, sums, windows_within
+from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, windows_within
 
 WINDOW, _PIECE = 50, 20
 _SPAN = WINDOW - _PIECE + 1
@@ -92,12 +92,17 @@ def _known(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.nd
     return known
 
 
-def _with_shared_windows(texts: list[bytes]) -> np.ndarray:
-    """Marks the texts that have a window which occurs twice in all of them, so that only those need sorting."""
+def _shared_stretches(texts: list[bytes]) -> np.ndarray:
+    """For each text, its first window that occurs twice in all texts, and the one after its last; equal if it has none."""
     block = TextBlock(pa.array(texts, pa.large_binary()))
     first = windows_within(block.starts, WINDOW)
     _, kind, count = np.unique(block.hashes(first, first + WINDOW), return_inverse=True, return_counts=True)
-    return sums(count[kind] > 1, np.searchsorted(first, block.starts)) > 0
+    shared = first[count[kind] > 1]
+    bounds = np.searchsorted(shared, block.starts)
+    out = np.zeros((len(texts), 2), np.int64)
+    some = np.flatnonzero(np.diff(bounds))
+    out[some] = np.stack([shared[bounds[some]], shared[bounds[some + 1] - 1] + 1], 1) - block.starts[some, None]
+    return out
 
 
 def _least_ids(texts: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
@@ -134,7 +139,8 @@ def _found_before(messages: pa.Table) -> pa.Table:
 
     # Only where different segments share a piece, and a window, is there anything to sort.
     order = np.argsort(piece_of, kind="stable")
-    order = order[_with_shared_windows([texts[i] for i in order])]
+    stretch = _shared_stretches(texts)
+    order = order[stretch[order, 0] < stretch[order, 1]]
     groups = np.split(order, np.flatnonzero(np.diff(piece_of[order])) + 1)
     by_window: dict[int, np.ndarray] = {}
     batch: list[int] = []
@@ -142,7 +148,10 @@ def _found_before(messages: pa.Table) -> pa.Table:
         if len(group) > 1:
             batch += group.tolist()
         if batch and (k == len(groups) - 1 or sum(len(texts[i]) for i in batch) > _SORTED_BYTES):
-            by_window |= zip(batch, _least_ids([texts[i] for i in batch], least[batch]))
+            sorted_ = _least_ids([texts[i][stretch[i, 0] : stretch[i, 1] + WINDOW - 1] for i in batch], least[batch])
+            for i, found in zip(batch, sorted_):
+                by_window[i] = np.full(len(texts[i]) - WINDOW + 1, least[i])
+                by_window[i][slice(*stretch[i])] = found
             batch = []
 
     plain = np.array([i not in by_window for i in range(len(texts))])[kind] & (ids > least[kind])
