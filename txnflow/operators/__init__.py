@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame operators. Each composes with ``DataFrame.transform`` and
 works on batch and, where Spark allows the shape, on streaming DataFrames."""
 
+from txnflow.operators.anomalies import possible_double_payments, unusual_payments
 from txnflow.operators.baskets import products_bought_together
 from txnflow.operators.history import balance_breaks, transaction_history
 from txnflow.operators.nest import encode_messages, nest_transactions
@@ -16,6 +17,7 @@ from txnflow.operators.parse import (
     summary_header,
     valid_messages,
 )
+from txnflow.operators.profiles import daily_profiles, merged_profiles
 from txnflow.operators.reports import (
     accepted_messages,
     lateness_profile,
@@ -67,29 +69,32 @@ __all__ = [
     "conform_serving_schema",
     "daily_account_stats",
     "daily_category_totals",
+    "daily_profiles",
     "dedup_transactions",
     "distinct_messages",
     "distinct_transactions",
-    "end_of_day_balance",
     "encode_messages",
+    "end_of_day_balance",
     "explode_items",
     "fill_defaults",
     "filter_valid",
     "flatten_transactions",
     "header_conflicts",
-    "latest_per_id",
     "lateness_profile",
+    "latest_per_id",
     "line_totals",
     "merchant_totals",
     "merge_into_serving",
+    "merged_profiles",
     "message_summary",
     "nest_transactions",
     "offset_gap_report",
     "parse_loss_report",
     "parse_messages",
     "parse_records",
-    "quarantine_summary",
+    "possible_double_payments",
     "products_bought_together",
+    "quarantine_summary",
     "reconcile",
     "redelivery_report",
     "running_total",
@@ -101,6 +106,7 @@ __all__ = [
     "transaction_summary",
     "transaction_summary_dedup",
     "unknown_field_report",
+    "unusual_payments",
     "valid_messages",
     "validate_messages",
 ]

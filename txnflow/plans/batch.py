@@ -303,6 +303,29 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.products_bought_together(archived_records(spark, tables_dir))
 
 
+def possible_double_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that look like an earlier one sent again under another id."""
+    return op.possible_double_payments(archived_records(spark, tables_dir))
+
+
+def unusual_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments far above what the account normally pays."""
+    return op.unusual_payments(archived_records(spark, tables_dir))
+
+
+def write_daily_profiles(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Store a mergeable summary per merchant, currency and day; ``merged_profiles`` answers any period from them."""
+    rows = op.distinct_transactions(archived_messages(spark, tables_dir), ["currency", "account_number"])
+    op.daily_profiles(rows).write.mode("overwrite").parquet(path)
+
+
+def merchant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and month: how many accounts paid, and what they typically paid."""
+    path = job_folder(spark, "merchant_profile")
+    write_daily_profiles(spark, tables_dir, path)
+    return op.merged_profiles(spark.read.parquet(path))
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and missing offsets (silent data loss)."""
     return op.offset_gap_report(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")))
