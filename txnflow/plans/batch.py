@@ -15,6 +15,7 @@ from txnflow import operators as op
 from txnflow.operators.summary import LATEST
 from txnflow.schema import MESSAGE_FIELDS, SERVING_COLUMNS
 from txnflow.session import checkpoint_root, job_folder, table_path
+from txnflow.sources.archive import TopicArchive
 from txnflow.sources.serving import ORDER, KeyedTable
 from txnflow.sources.topic import distinct_records, read_topic_mirror
 
@@ -326,6 +327,13 @@ def merchant_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return op.merged_profiles(spark.read.parquet(path))
 
 
+def archive_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the retained topic into a new archive by day of arrival; returns what the archive holds."""
+    archive = TopicArchive(spark, job_folder(spark, "archive_topic"))
+    archive.add(spark.read.parquet(table_path(tables_dir, "txn_topic")))
+    return archive.inventory()
+
+
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offset range and missing offsets (silent data loss)."""
     return op.offset_gap_report(read_topic_mirror(spark, table_path(tables_dir, "txn_topic")))
