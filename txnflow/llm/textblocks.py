@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Text that a text function works on at once; it may need several hundred times as much memory.
+_WORK_BYTES = 1 << 18
+
 _rng = np.random.default_rng(20_231)
 #: A random odd number per byte value, and an odd multiplier, for hashes modulo 2**64.
 _BYTE = _rng.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -168,7 +171,7 @@ def text_function(work: Callable[[TextBlock], pa.Array], returns: str) -> Callab
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [work(TextBlock(part)) for part in cut(texts)] or [work(TextBlock(texts))]
+        parts = [work(TextBlock(part)) for part in cut(texts, _WORK_BYTES)] or [work(TextBlock(texts))]
         return pa.concat_arrays(parts)
 
     # Not declared deterministic, or Spark would run it again in each expression that uses its result.
