@@ -67,6 +67,24 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(np.array(text, int)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_equal_and_contained_stretches_are_not_sorted_again(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sizes.append(len(text)) or suffix_array(text))
+    rnd = random.Random(6)
+    long, other = (bytes(rnd.choices(b"abcdef", k=80)) for _ in range(2))
+    stretches, ids = [long, long, long[10:75], long, other], [9, 7, 3, 8, 5]
+    found = np.zeros(31 * len(ids), np.int64)
+    sorter = suffix_dedup._Sorter(found)
+    sorter.add(stretches[:2], ids[:2], [0, 31])
+    assert set(found[:62]) == {7}
+    sorter.add(stretches, ids, [31 * k for k in range(len(ids))])
+    sorter.sort()
+    assert sizes == [len(long) + len(other) + 2]
+    for k, text in enumerate(stretches):
+        windows = [text[p : p + 50] for p in range(len(text) - 49)]
+        assert found[31 * k :][: len(windows)].tolist() == [min(i for t, i in zip(stretches, ids) if w in t) for w in windows]
+
+
 def test_near_duplicates(documents, rows):
     edited = rows[0][1].split()
     edited[50] = "changed"

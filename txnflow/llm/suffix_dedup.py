@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnflow.llm.first_seen import NO_ID, bucket_count, keyed, marked, part_number, shared_places
 from txnflow.llm.suffix_array import suffix_array
-from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, struct, windows_within
+from txnflow.llm.textblocks import TextBlock, cut, group_of, mix, spans, struct, windows_within
 
 WINDOW, _PIECE = 50, 20
 _SPAN = WINDOW - _PIECE + 1
@@ -40,13 +40,13 @@ _RUNS_DDL = "part long, places array<int>, ids array<long>, hashes array<long>"
 def _pieces(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of each window, the position of its smallest piece, and the hashes of all pieces."""
     first = windows_within(block.starts, WINDOW)
-    at = np.arange(max(0, len(block.data) - _PIECE + 1))
-    hashes = block.hashes(at, at + _PIECE)
-    least = (hashes & ~_LOW) | (at.astype(np.uint64) & _LOW)
+    hashes = block.run_hashes(_PIECE)
+    least = hashes & ~_LOW
+    least |= np.arange(len(least), dtype=np.uint64) & _LOW
     reach = 1
     while reach < _SPAN:  # least piece of ever longer stretches
         step = min(reach, _SPAN - reach)
-        least[:-step] = np.minimum(least[:-step], least[step:])
+        np.minimum(least[:-step], least[step:], out=least[:-step])
         reach += step
     low = (least[first] & _LOW).astype(np.int64)
     return first, first + ((low - first) & int(_LOW)), hashes
@@ -54,7 +54,7 @@ def _pieces(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchors(block: TextBlock, _: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     _, piece, hashes = _pieces(block)
-    at = np.unique(piece)
+    at = piece[np.append(True, piece[1:] != piece[:-1])[: len(piece)]]  # they ascend
     text = group_of(block.starts)[at] if len(at) else at
     return hashes[at], text, at - block.starts[text]
 
@@ -105,24 +105,73 @@ def _shared_stretches(texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def _least_ids(texts: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
-    """For each window of each text, the least id of a text that has it."""
+def _least_ids(texts: list[bytes], ids: list[np.ndarray]) -> list[np.ndarray]:
+    """For each window of each text, the least of the `ids` at equal windows; every window comes with one."""
     sizes = np.array([len(t) + 1 for t in texts])
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
     ends = np.cumsum(sizes)
     joined[ends - 1] = 1
-    text = np.repeat(np.arange(len(texts)), sizes)
+    by_place = np.zeros(len(joined), np.int64)
+    for end, size, i in zip(ends, sizes, ids):
+        by_place[end - size : end - WINDOW] = i
     order = suffix_array(joined)
-    order = order[order + WINDOW < ends[text[order]]]
+    order = order[order + WINDOW < np.repeat(ends, sizes)[order]]
     windows = np.lib.stride_tricks.sliding_window_view(joined.astype(np.int16), WINDOW)
     new = np.append(True, (windows[order[1:]] != windows[order[:-1]]).any(axis=1))
-    run = np.cumsum(new) - 1
-    least = np.minimum.reduceat(ids[text[order]], np.flatnonzero(new))
-    by_place = np.zeros(len(joined), np.int64)
-    by_place[order] = least[run]
+    by_place[order] = np.minimum.reduceat(by_place[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     return [by_place[end - size : end - WINDOW] for end, size in zip(ends, sizes)]
 
 
+class _Sorter:
+    """Collects stretches of text and sorts many at once; `found` gets the least id of each of their windows."""
+
+    def __init__(self, found: np.ndarray) -> None:
+        self.found, self.size = found, 0
+        self.texts: list[bytes] = []
+        self.ids: list[np.ndarray] = []
+        self.asked: list[tuple[int, int, int, int]] = []
+
+    def add(self, stretches: list[bytes], ids: list[int], places: list[int]) -> None:
+        """Stretches around one piece, the least id that has each, and where their windows are in `found`."""
+        least: dict[bytes, int] = {}
+        for text, i in zip(stretches, ids):
+            least[text] = min(i, least.get(text, NO_ID))
+        if len(least) == 1:
+            for text, place in zip(stretches, places):
+                self.found[place : place + len(text) - WINDOW + 1] = least[text]
+            return
+        # What lies within the longest stretch is sorted as a part of it.
+        longest = max(least, key=len)
+        at = {}
+        of_longest = np.full(len(longest) - WINDOW + 1, least[longest])
+        for text, i in least.items():
+            start = longest.find(text)
+            if start >= 0:
+                at[text] = len(self.texts), start
+                part = of_longest[start : start + len(text) - WINDOW + 1]
+                np.minimum(part, i, out=part)
+        self._sort_later(longest, of_longest)
+        for text, i in least.items():
+            if text not in at:
+                at[text] = len(self.texts), 0
+                self._sort_later(text, np.full(len(text) - WINDOW + 1, i))
+        self.asked += [(*at[text], len(text) - WINDOW + 1, place) for text, place in zip(stretches, places)]
+        if self.size > _SORTED_BYTES:
+            self.sort()
+
+    def _sort_later(self, text: bytes, ids: np.ndarray) -> None:
+        self.texts.append(text)
+        self.ids.append(ids)
+        self.size += len(text)
+
+    def sort(self) -> None:
+        if self.texts:
+            least = _least_ids(self.texts, self.ids)
+            for text, start, n, place in self.asked:
+                self.found[place : place + n] = least[text][start : start + n]
+        self.texts, self.ids, self.asked, self.size = [], [], [], 0
+
+
 def _found_before(messages: pa.Table) -> pa.Table:
     """Runs (start, number) of windows that a smaller id has too, by part."""
     pieces, ids, places, sizes = (messages[c].combine_chunks().flatten().to_numpy() for c in ("pieces", "ids", "places", "sizes"))
@@ -137,31 +186,32 @@ def _found_before(messages: pa.Table) -> pa.Table:
     np.minimum.at(least, kind, ids)
     piece_of[kind] = pieces
 
-    # Only where different segments share a piece, and a window, is there anything to sort.
+    # The least id of each window of each text. Only where different segments share a piece, and a window, is there anything to sort.
+    windows = np.array([len(t) for t in texts]) - WINDOW + 1
+    first = np.cumsum(windows) - windows
+    found = np.repeat(least, windows)
     order = np.argsort(piece_of, kind="stable")
     stretch = _shared_stretches(texts)
     order = order[stretch[order, 0] < stretch[order, 1]]
-    groups = np.split(order, np.flatnonzero(np.diff(piece_of[order])) + 1)
-    by_window: dict[int, np.ndarray] = {}
-    batch: list[int] = []
-    for k, group in enumerate(groups):
+    compared = np.zeros(len(texts), bool)
+    sorter = _Sorter(found)
+    for group in np.split(order, np.flatnonzero(np.diff(piece_of[order])) + 1):
         if len(group) > 1:
-            batch += group.tolist()
-        if batch and (k == len(groups) - 1 or sum(len(texts[i]) for i in batch) > _SORTED_BYTES):
-            sorted_ = _least_ids([texts[i][stretch[i, 0] : stretch[i, 1] + WINDOW - 1] for i in batch], least[batch])
-            for i, found in zip(batch, sorted_):
-                by_window[i] = np.full(len(texts[i]) - WINDOW + 1, least[i])
-                by_window[i][slice(*stretch[i])] = found
-            batch = []
-
-    plain = np.array([i not in by_window for i in range(len(texts))])[kind] & (ids > least[kind])
-    out = [np.stack([part[plain], places[plain], sizes[plain] - WINDOW + 1], 1)]
-    for i in np.flatnonzero(np.isin(kind, list(by_window))):
-        earlier = np.concatenate([[False], by_window[kind[i]] < ids[i], [False]])
-        edges = np.flatnonzero(earlier[1:] != earlier[:-1])
-        if len(edges):
-            out.append(np.stack([np.full(len(edges) // 2, part[i]), places[i] + edges[::2], edges[1::2] - edges[::2]], 1))
-    runs = np.concatenate(out)
+            compared[group] = True
+            bounds = stretch[group].tolist()
+            sorter.add([texts[i][a : b + WINDOW - 1] for i, (a, b) in zip(group.tolist(), bounds)], least[group].tolist(), (first[group] + stretch[group, 0]).tolist())
+    sorter.sort()
+
+    plain = ~compared[kind] & (ids > least[kind])
+    several = np.flatnonzero(compared[kind])
+    of = kind[several]
+    bounds = np.append(0, np.cumsum(windows[of]))
+    begin, end = spans(_gather(found, first[of], windows[of]) < np.repeat(ids[several], windows[of]), bounds)
+    row = np.searchsorted(bounds, begin, "right") - 1
+    runs = np.concatenate([
+        np.stack([part[plain], places[plain], sizes[plain] - WINDOW + 1], 1),
+        np.stack([part[several[row]], places[several[row]] + begin - bounds[row], end - begin], 1),
+    ])
     runs = runs[np.argsort(runs[:, 0], kind="stable")]
     groups = [g for g in np.split(runs, np.flatnonzero(np.diff(runs[:, 0])) + 1) if len(g)]
     return pa.Table.from_pylist([{"part": int(g[0, 0]), "places": g[:, 1:].ravel(), "ids": [], "hashes": []} for g in groups], _RUNS)

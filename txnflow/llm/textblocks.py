@@ -31,10 +31,12 @@ _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the finaliser of SplitMix64)."""
-    x = x.astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x.astype(np.uint64)  # a copy, changed in place
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x ^= x >> np.uint64(shift)
+        x *= np.uint64(factor)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class _Powers:
@@ -86,12 +88,7 @@ class TextBlock:
 
     def spans(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the longest runs of bytes that `inside` marks; none crosses two texts."""
-        n = len(inside)
-        edge = np.zeros(n + 1, bool)
-        edge[self.starts] = True
-        after = np.concatenate([[False], inside])
-        before = np.concatenate([inside, [False]])
-        return np.flatnonzero(before & (~after | edge)), np.flatnonzero(after & (~before | edge))
+        return spans(inside, self.starts)
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +111,13 @@ class TextBlock:
         raw = (self._prefix[ends] - self._prefix[starts]) * _down(len(self.data) + 1)[starts]
         return mix(raw + (ends - starts).astype(np.uint64))
 
+    def run_hashes(self, length: int) -> np.ndarray:
+        """The hash of each run of `length` bytes, by its start; runs may cross texts."""
+        n = max(0, len(self.data) - length + 1)
+        raw = self._prefix[length : length + n] - self._prefix[:n]
+        raw *= _down(n)
+        return mix(raw + np.uint64(length))
+
     @cached_property
     def word_hashes(self) -> np.ndarray:
         return self.hashes(*self.words)
@@ -124,6 +128,15 @@ class TextBlock:
         return first, window_hashes(self.word_hashes, length)[first]
 
 
+def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of items that `inside` marks; none crosses two groups."""
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[bounds] = True
+    after = np.concatenate([[False], inside])
+    before = np.concatenate([inside, [False]])
+    return np.flatnonzero(before & (~after | edge)), np.flatnonzero(after & (~before | edge))
+
+
 def windows_within(bounds: np.ndarray, length: int) -> np.ndarray:
     """Positions at which `length` consecutive items of one group start; bounds as in `word_bounds`."""
     fits = np.zeros(bounds[-1] + 1, np.int32)
@@ -152,7 +165,7 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def cut(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def cut(texts: pa.Array, block_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """Consecutive slices of `texts` with at most `block_bytes` each, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
