@@ -15,6 +15,8 @@ from txnflow import operators as op
 from txnflow.functions.columns import UUID_PATTERN
 from txnflow.operators.ordered import with_previous
 from txnflow.plans import batch, streams
+from txnflow.schema import TOPIC_RECORD_TYPE
+from txnflow.streaming.corrections import category_changes
 
 TABLES = pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 
@@ -149,3 +151,9 @@ def test_corrected_totals_match_the_newest_versions(spark, data_dir, tables, rec
         total[1] += 1
     got = streams.stream_corrected_totals(spark, folder, records_per_batch).collect()
     assert {(r.merchant_category, r.currency): [r.total_amount, r.transaction_count] for r in got} == dict(want)
+
+
+def test_corrected_totals_call_no_python_per_transaction(spark, small):
+    records = spark.readStream.schema(TOPIC_RECORD_TYPE).parquet(f"{small}/txn_topic.parquet")
+    plan = category_changes(records)._jdf.queryExecution().analyzed().toString().lower()
+    assert "python" not in plan and "pandas" not in plan

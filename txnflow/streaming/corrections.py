@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnflow import operators as op
 from txnflow.schema import TOTAL
 
 GROUP = ["merchant_category", "currency"]
 
-# A version: the position of its record, which orders versions, its group and its amount in cents.
-_VERSION = "micros long, partition long, offset long, merchant_category string, currency string, cents long"
-_CHANGE = "merchant_category string, currency string, cents long, transactions long"
-
-
-def _replace(key: tuple, tables: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one transaction; yields what its totals lose and gain."""
-    known = state.get if state.exists else None
-    rows = [row[1:] for table in tables for row in table.itertuples(index=False, name=None)]
-    newest = max(rows, key=lambda row: row[:3])
-    if known is not None and known[:3] >= newest[:3]:
-        return
-    state.update(newest)
-    changes = [(*newest[3:5], newest[5], 1)]
-    if known is not None:
-        changes.append((*known[3:5], -known[5], -1))
-    yield pd.DataFrame(changes, columns=[*GROUP, "cents", "transactions"])
-
 
 def category_changes(records: DataFrame) -> DataFrame:
     """Changes of the totals per merchant category and currency, as records arrive in any order.
 
     Each transaction counts once, by its newest accepted record. The state has one entry per
-    transaction id and is never evicted, because a correction may arrive at any time.
+    transaction id with a short note of each of its records, and is never evicted, because a
+    correction may arrive at any time.
     """
     rows = op.accepted_messages(op.parse_records(records)).select(
         F.lower("transaction_id").alias("transaction_id"),
-        F.unix_micros("timestamp").alias("micros"),
-        F.col("partition").cast("long").alias("partition"),
-        "offset",
-        *GROUP,
-        (F.coalesce("amount", F.lit(0)) * 100).cast("long").alias("cents"),
+        # The position of the record comes first, as it orders versions.
+        F.struct(
+            F.unix_micros("timestamp").alias("micros"),
+            F.col("partition").cast("long").alias("partition"),
+            "offset",
+            *GROUP,
+            (F.coalesce("amount", F.lit(0)) * 100).cast("long").alias("cents"),
+            F.current_timestamp().alias("arrived"),  # one value per micro-batch, also when it is replayed
+        ).alias("version"),
     )
-    return rows.groupBy("transaction_id").applyInPandasWithState(_replace, _CHANGE, _VERSION, "update", GroupStateTimeout.NoTimeout)
+    known = rows.groupBy("transaction_id").agg(F.collect_list("version").alias("versions"))
+    now = F.current_timestamp()
+    newest = known.select(
+        F.array_max("versions").alias("new"),
+        F.array_max(F.filter("versions", lambda v: v["arrived"] != now)).alias("old"),
+    ).where(F.col("new.arrived") == now)
+    gain = F.struct(*[F.col(f"new.{c}").alias(c) for c in GROUP], F.col("new.cents").alias("cents"), F.lit(1).cast("long").alias("transactions"))
+    loss = F.struct(*[F.col(f"old.{c}").alias(c) for c in GROUP], (-F.col("old.cents")).alias("cents"), F.lit(-1).cast("long").alias("transactions"))
+    return newest.select(F.inline(F.when(F.col("old").isNull(), F.array(gain)).otherwise(F.array(gain, loss))))
 
 
 class RunningTotalsSink:
