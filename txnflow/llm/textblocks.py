@@ -47,8 +47,9 @@ class _Powers:
 
     def __call__(self, n: int) -> np.ndarray:
         if n > len(self.values):
-            size = max(n, 1 << 20)
-            self.values = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, self.base, np.uint64)]))
+            self.values = np.full(max(n, 2 * len(self.values), _WORK_BYTES + 1), self.base, np.uint64)
+            self.values[0] = 1
+            np.cumprod(self.values, out=self.values)
         return self.values[:n]
 
 
@@ -165,7 +166,7 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def cut(texts: pa.Array, block_bytes: int = 1 << 18) -> Iterator[pa.Array]:
+def cut(texts: pa.Array, block_bytes: int = _WORK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of `texts` with at most `block_bytes` each, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
@@ -185,7 +186,10 @@ def text_function(work: Callable[[TextBlock], pa.Array], returns: str) -> Callab
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [work(TextBlock(part)) for part in cut(texts, _WORK_BYTES)] or [work(TextBlock(texts))]
-        return pa.concat_arrays(parts)
+        whole = pa.concat_arrays(parts)
+        del parts
+        pa.default_memory_pool().release_unused()  # a worker keeps it otherwise, also while later stages run
+        return whole
 
     # Not declared deterministic, or Spark would run it again in each expression that uses its result.
     return lambda text: F.arrow_udf(run, returns).asNondeterministic()(text)
