@@ -47,13 +47,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occurred earlier; drop documents of which nothing is left.
 
-    Null and empty texts go, and repeated rows become one. Null ids count as the greatest.
+    Null and empty texts go. Repeated rows are cut alike. Null ids count as the greatest.
     """
     checkpoint_root(spark)
-    left = remove_repeated_passages(docs).where("n_removed < n_words").drop("n_words", "n_removed").distinct()
-    rest = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "lang", "source")
-    same = rest["id"].eqNullSafe(left["doc_id"]) & (rest["hash"] == left["text_hash"])
-    return rest.join(left, same).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    left = remove_repeated_passages(docs, keep=["lang", "source"]).where("n_removed < n_words")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,3 +29,20 @@ def test_stages_define_odd_documents(spark, small):
         if name in want:
             assert sorted((r.doc_id for r in docs.collect()), key=lambda i: i or 0) == want[name]
     assert {r.text for r in docs.collect()} <= {words, "other text"}
+
+
+def test_texts_are_cut_once(spark, small):
+    """A second run of the cut, for the filter on its counts, would keep one more Python worker per task."""
+    docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
+    plan = corpus_pipeline.repeated_passages(spark, docs, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_cut_documents_keep_their_columns(spark, small):
+    """Made-up rows: equal ids and texts under other languages and sources."""
+    words = " ".join(f"word{k}" for k in range(30))
+    rows = [(1, words, "en", "a", 1), (1, words, "de", None, 1), (None, "other text", None, "b", 1), (2, "new " + words, "fr", "c", 1), (3, words, "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.repeated_passages(spark, docs, small).collect()
+    want = [(1, words, "en", "a", len(words)), (1, words, "de", None, len(words)), (None, "other text", None, "b", 10), (2, "new ", "fr", "c", 4)]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)

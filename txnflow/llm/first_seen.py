@@ -7,7 +7,7 @@ arrays. The answers go back to the parts they came from and are handed out by do
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,9 @@ NO_ID = 2**63 - 1
 Extract = Callable[[TextBlock, pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Columns id, text_hash and text; the first two name a document in answers."""
-    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(text, F.lit("")).alias("text"))
+def keyed(docs: DataFrame, doc_id: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Columns id, text_hash and text, and those of `keep`; the first two name a document in answers."""
+    return docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("text_hash"), F.coalesce(text, F.lit("")).alias("text"), *keep)
 
 
 def part_number(ids: np.ndarray, hashes: np.ndarray) -> int:

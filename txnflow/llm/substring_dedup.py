@@ -8,6 +8,8 @@ Around anchors that are shared, the match is extended to whole windows of 20 wor
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,22 +67,23 @@ def _remove_part(block: TextBlock, windows: pa.Array) -> pa.Array:
     return struct(n_words=np.diff(bounds), n_removed=removed[bounds[1:]] - removed[bounds[:-1]], kept=kept)
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, text_hash (of the input text), n_words, n_removed and the text that is left.
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, text_hash (of the input text), n_words, n_removed, the text that is left, and the columns `keep`.
 
     Words are split at ASCII white space. A word goes if it lies in a run of `WINDOW` words that
     also starts in a document with a smaller doc_id, or further up in the same text. Runs are
     judged on the input. Null ids count as the greatest; documents that share an id don't remove
     anything from each other. A null text counts as empty. White space after kept words stays.
     """
-    docs = keyed(docs, doc_id, text)
+    docs = keyed(docs, doc_id, text, keep)
     buckets = bucket_count(docs)
     anchors = shared_places(docs, _anchors, buckets)
     near = docs.join(anchors.hint("shuffle_hash"), ["id", "text_hash"])
     windows = shared_places(near, _windows, buckets, F.col("places"), earlier=True, within=True)
     found = docs.join(windows.hint("shuffle_hash"), ["id", "text_hash"], "left")
-    left = F.arrow_udf(_remove, "n_words long, n_removed long, kept string")(F.col("text"), F.col("places"))
-    return found.select("id", "text_hash", left.alias("left")).select(
+    # Not declared deterministic, or a filter on the counts would run it a second time, in one more Python worker per task.
+    left = F.arrow_udf(_remove, "n_words long, n_removed long, kept string").asNondeterministic()(F.col("text"), F.col("places"))
+    return found.select("id", "text_hash", left.alias("left"), *keep).select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text_hash", F.col("left.n_words").alias("n_words"),
-        F.col("left.n_removed").alias("n_removed"), F.col("left.kept").alias("text"),
+        F.col("left.n_removed").alias("n_removed"), F.col("left.kept").alias("text"), *keep,
     )
