@@ -184,6 +184,20 @@ def test_top_k_matches_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_top_k_scores_each_pair_once_at_most(monkeypatch):
+    """Evenly spread vectors need every score, but only once; few strong dimensions let queries leave early."""
+    rng, scored, best = np.random.default_rng(5), [], topk_search._best
+    monkeypatch.setattr(topk_search, "_best", lambda found, rows, scores, k: scored.append(len(rows)) or best(found, rows, scores, k))
+    ids, even, strong = np.arange(3_000), rng.integers(-20, 21, (3_000, 16)), np.zeros((3_000, 16), np.int64)
+    strong[:, 0] = rng.permutation(3_000) - 1_500
+    for own, most in ((even, 1.0), (strong, 0.2)):
+        scored.clear()
+        for query, (rows, scores) in enumerate(topk_search.threshold_search(own[:300], ids[:300], own, ids, 5)):
+            want = sorted((-int(own[query] @ v), i) for i, v in enumerate(own) if i != query)[:5] if query < 20 else None
+            assert want is None or list(zip((-scores).tolist(), rows.tolist())) == want
+        assert sum(scored) <= most * 300 * 2_999
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     model = crf.Crf([0, 1, 2], rng.normal(size=(10, 3)).astype(np.float32), rng.dirichlet(np.ones(3), 3))

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Candidates are dealt into shards. A shard keeps one sorted list per dimension. A query reads
-its lists from the end that helps it most, all to the same depth, and scores every candidate
-it comes across. No unseen candidate can score more than the values at that depth would
-together, so the search ends when this bound falls below the k-th best score.
+Candidates are dealt into shards. A shard keeps one sorted list per dimension. All queries read
+these lists together, from both ends to the same depth, and a matrix product scores every
+candidate that they come across. No unseen candidate can score more than the values at that depth
+would together, so a query leaves when this bound falls below its k-th best score. Vectors that
+spread evenly over many dimensions let no query leave early: then each pair is scored, once.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that meet in one task: so many candidates, so many queries.
-SHARD_ROWS, BLOCK_ROWS = 16_384, 1_024
+SHARD_ROWS, BLOCK_ROWS = 16_384, 16_384
 _FIRST_DEPTH, _DEEPER = 64, 8
+#: Queries that are scored at once.
+_SCORED = 256
 
 
 def integer_vector(vector: Column, scale: int) -> Column:
@@ -41,45 +44,54 @@ def _exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.nda
     return queries.astype(kind), vectors.astype(kind)
 
 
+def _best(found: tuple[np.ndarray, np.ndarray], rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of the rows found before and new ones, which are in ascending order; ties go to the smaller row."""
+    if len(found[0]) == k:
+        at = np.flatnonzero(scores >= found[1][-1])
+        rows, scores = rows[at], scores[at]
+    if len(scores) > k:
+        least = np.partition(scores, len(scores) - k)[len(scores) - k]
+        at = np.concatenate([np.flatnonzero(scores > least), np.flatnonzero(scores == least)[:k]])
+        rows, scores = rows[at], scores[at]
+    rows, scores = np.concatenate([found[0], rows]), np.concatenate([found[1], scores])
+    order = np.lexsort((rows, -scores))[:k]
+    return rows[order], scores[order]
+
+
 def threshold_search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, the rows of the k best vectors and their scores; ties go to the smaller id."""
     queries, vectors = _exact(queries, vectors)
     by_id = np.argsort(ids, kind="stable")
     vectors, sorted_ids = vectors[by_id], ids[by_id]
+    own = np.searchsorted(sorted_ids, query_ids, "left"), np.searchsorted(sorted_ids, query_ids, "right")
+    n = len(vectors)
     lists = np.argsort(vectors, axis=0, kind="stable")
     values = np.take_along_axis(vectors, lists, axis=0)
-    n, found = len(vectors), []
-    for query, own in zip(queries, query_ids):
-        seen = np.zeros(n, bool)
-        seen[np.searchsorted(sorted_ids, own, "left") : np.searchsorted(sorted_ids, own, "right")] = True
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        best, scores, read, depth = np.zeros(0, np.int64), np.zeros(0, vectors.dtype), 0, min(_FIRST_DEPTH, n)
-        while not seen.all():
-            if depth < n:
-                fresh = np.zeros(n, bool)
-                fresh[lists[n - depth : n - read, up]] = True
-                fresh[lists[read:depth, down]] = True
-                fresh = np.flatnonzero(fresh & ~seen)
-            else:
-                fresh = np.flatnonzero(~seen)
-            seen[fresh] = True
-            # Reading all rows in order is faster than fetching many single ones.
-            new = vectors[fresh] @ query if len(fresh) * 8 < n else (vectors @ query)[fresh]
-            if len(best) == k:
-                fresh, new = fresh[new >= scores[-1]], new[new >= scores[-1]]
-            elif len(new) > k:
-                least = np.partition(new, len(new) - k)[len(new) - k]
-                fresh, new = fresh[new >= least], new[new >= least]
-            best, scores = np.concatenate([best, fresh]), np.concatenate([scores, new])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if depth < n:
-                bound = query[up] @ values[n - depth, up] + query[down] @ values[depth - 1, down]
-                if len(best) == k and bound < scores[-1]:
-                    break
-            read, depth = depth, min(depth * _DEEPER, n)
-        found.append((by_id[best], scores))
-    return found
+    place = np.empty_like(lists)
+    np.put_along_axis(place, lists, np.arange(n)[:, None], axis=0)
+    # The depth at which a vector first turns up, at either end of any list.
+    first = np.minimum(place, n - 1 - place).min(axis=1, initial=n - 1)
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    found = [(np.zeros(0, np.int64), np.zeros(0, vectors.dtype))] * len(queries)
+    asking, read, depth = np.arange(len(queries)), 0, min(_FIRST_DEPTH, n)
+    while len(asking):
+        fresh = np.flatnonzero((first >= read) & (first < depth))
+        block = vectors[fresh].T
+        skip = np.searchsorted(fresh, own[0]), np.searchsorted(fresh, own[1])
+        for start in range(0, len(asking), _SCORED):
+            part = asking[start : start + _SCORED]
+            for query, scores in zip(part, queries[part] @ block):
+                low, high = skip[0][query], skip[1][query]
+                others = fresh
+                if low < high:
+                    others, scores = (np.concatenate([x[:low], x[high:]]) for x in (fresh, scores))
+                found[query] = _best(found[query], others, scores, k)
+        if depth == n:
+            break
+        bound = up[asking] @ values[n - depth] + down[asking] @ values[depth - 1]
+        asking = asking[[len(found[q][1]) < k or found[q][1][-1] <= most for q, most in zip(asking, bound)]]
+        read, depth = depth, min(depth * _DEEPER, n)
+    return [(by_id[rows], scores) for rows, scores in found]
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
